@@ -1,0 +1,23 @@
+"""Each deterministic job against the DuckDB SQL that states its result, on every scale."""
+
+from __future__ import annotations
+
+import pytest
+
+from feedforge import runs
+from feedforge.reference_sql import BY_JOB
+from tests.conftest import scale_dir
+from tests.rows import diff, duck, duck_bag, spark_bag
+
+SCALES = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job", sorted(BY_JOB))
+def test_job_matches_reference_sql(spark, job, scale):
+    folder = scale_dir(scale)
+    got = getattr(runs, job)(spark, folder)
+    con = duck(folder)
+    want = duck_bag(con, BY_JOB[job], got.columns)
+    have = spark_bag(got)
+    assert have == want, diff(have, want)
