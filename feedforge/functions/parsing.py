@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters from U+0000 to U+0020, as Java's String.trim removes them.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# The characters U+0000 to U+0020 that Java's String.trim removes from both ends.
+_BLANKS = "".join(chr(code) for code in range(0x21))
 
 # A number: optional sign, digits with at most one decimal point (at least one digit),
 # optional exponent; or NaN / Infinity with an optional sign.
@@ -28,7 +28,6 @@ TIMESTAMP_PATTERN = (
     r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -39,7 +38,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_blank(c: Column | str) -> Column:
     """Remove leading and trailing white space and control characters (U+0000 to U+0020)."""
-    return F.regexp_replace(_col(c), _EDGE_BLANKS, "")
+    return F.trim(_col(c), F.lit(_BLANKS))
 
 
 def reads_as_number(c: Column | str) -> Column:
@@ -68,9 +67,8 @@ def cast_amount(c: Column | str) -> Column:
 def cast_int(c: Column | str) -> Column:
     """Text to a 32-bit integer: fractions truncate toward zero; junk or overflow is NULL."""
     text = strip_blank(c)
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    value = F.concat(sign, F.lit("0"), whole).try_cast("int")
+    whole = F.substring_index(text, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
     return F.when(text.rlike(INTEGER_PATTERN), value)
 
 
@@ -78,15 +76,15 @@ def parse_timestamp(c: Column | str) -> Column:
     """Mixed ISO-8601 text to one UTC instant, independent of the session time zone.
 
     Zone-less text and a bare date are UTC; an offset is converted. Any other text, or an
-    impossible date such as 30 February, gives NULL.
+    impossible date such as 30 February, gives NULL. Text of an accepted shape is given an
+    explicit zone and read by Spark's own timestamp cast.
     """
     text = strip_blank(c)
     day = F.substring(text, 1, 10)
     clock = F.when(F.length(text) == 10, F.lit("00:00:00")).otherwise(F.substring(text, 12, 64))
     local = F.concat(day, F.lit("T"), clock)
     zoned = F.when(text.rlike(_ZONE_SUFFIX), local).otherwise(F.concat(local, F.lit("Z")))
-    parsed = F.try_to_timestamp(zoned, F.lit(_CANONICAL_FORMAT))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
+    return F.when(text.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

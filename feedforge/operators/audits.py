@@ -111,3 +111,20 @@ def silver_diff(
     return joined.select(
         F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}")).alias(key), side.alias("side")
     ).filter(F.col("side").isNotNull())
+
+
+def late_arrivals_by_file(typed_valid: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per landed file: valid rows, rows whose event is older than the landing by more than
+    ``late_after_days`` days, rows whose event time does not read, and the largest lag.
+
+    Late rows matter because the last batch always wins: a late file can replace a newer
+    stored event with an older one. One hash aggregation keyed on the file.
+    """
+    lag_seconds = F.unix_seconds("landed_at") - F.unix_seconds("event_timestamp")
+    late = lag_seconds > F.lit(late_after_days * 86_400)
+    return typed_valid.groupBy("source_file", "landed_at").agg(
+        F.count(F.lit(1)).alias("valid_rows"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
+        F.count_if(F.col("event_timestamp").isNull()).alias("unreadable_time_rows"),
+        F.floor(F.max(lag_seconds) / F.lit(86_400)).cast("long").alias("max_lag_days"),
+    )

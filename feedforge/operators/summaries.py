@@ -133,3 +133,12 @@ def stack_gold(revenue: DataFrame, units: DataFrame) -> DataFrame:
         "transaction_count",
     )
     return left.unionByName(right)
+
+
+def revenue_by_event_date(silver: DataFrame) -> DataFrame:
+    """Daily trend per UTC event date (NULL its own row): revenue, units and transactions."""
+    return silver.groupBy("event_date").agg(
+        exact_money_sum("amount").alias("total_revenue"),
+        F.sum(F.col("quantity").cast("long")).alias("total_units_sold"),
+        F.count(F.lit(1)).alias("transaction_count"),
+    )

@@ -285,6 +285,21 @@ SELECT *, revenue_count_total = silver_rows AND units_count_total = silver_rows
           AND gold_units IS NOT DISTINCT FROM silver_units AS reconciled
 FROM totals"""
 
+REVENUE_BY_EVENT_DATE = f"""SELECT event_date, {_money_total('amount')} AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold, count(*) AS transaction_count
+FROM silver_prior GROUP BY event_date"""
+
+LATE_ARRIVALS_BY_FILE = f"""WITH {TYPED_FEED},
+lags AS (
+  SELECT source_file, landed_at, event_timestamp,
+         epoch(landed_at) - epoch(CAST(event_timestamp AS TIMESTAMPTZ)) AS lag
+  FROM typed WHERE NOT missing AND NOT negative)
+SELECT source_file, landed_at, count(*) AS valid_rows,
+       count(*) FILTER (WHERE lag > 86400) AS late_rows,
+       count(*) FILTER (WHERE event_timestamp IS NULL) AS unreadable_time_rows,
+       CAST(floor(max(lag) / 86400) AS BIGINT) AS max_lag_days
+FROM lags GROUP BY source_file, landed_at"""
+
 # Every constant above, by the name of the job it states.
 BY_JOB = {
     "parse_timestamp": PARSE_TIMESTAMP,
@@ -322,4 +337,6 @@ BY_JOB = {
     "run_metrics": RUN_METRICS,
     "silver_key_audit": SILVER_KEY_AUDIT,
     "gold_silver_reconciliation": GOLD_SILVER_RECONCILIATION,
+    "revenue_by_event_date": REVENUE_BY_EVENT_DATE,
+    "late_arrivals_by_file": LATE_ARRIVALS_BY_FILE,
 }

@@ -33,7 +33,7 @@ from feedforge.plans.incremental import (
 )
 from feedforge.plans.replay import run_replay
 from feedforge.schema import KEY, SILVER_COLUMNS
-from feedforge.sources.lineage import audit_columns as stamp_audit, bronze_rows
+from feedforge.sources.lineage import audit_columns as stamp_audit, bronze_rows, spread_thin
 from feedforge.tables import (
     Layers,
     append_table,
@@ -67,7 +67,7 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, FEED)
+    return spread_thin(load(spark, tables_dir, FEED))
 
 
 def _prior(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,6 +256,17 @@ def approx_amount_median_by_category(spark: SparkSession, tables_dir: str) -> Da
     return summaries.approx_amount_median_by_category(_prior(spark, tables_dir))
 
 
+def revenue_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue, units and transactions per UTC event date over stored Silver."""
+    return summaries.revenue_by_event_date(_prior(spark, tables_dir))
+
+
+def late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: valid rows, rows landing more than a day after their event, lag."""
+    typed = cleanse.standardize_and_cast(quality.valid_rows(_feed(spark, tables_dir)))
+    return audits.late_arrivals_by_file(typed)
+
+
 def revenue_from_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per category straight from the raw feed, with nothing stored."""
     silver = cleanse.to_silver(quality.valid_rows(_feed(spark, tables_dir)))
