@@ -27,7 +27,6 @@ TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -43,12 +42,18 @@ def strip_blank(c: Column | str) -> Column:
 
 def reads_as_number(c: Column | str) -> Column:
     """True when the text, once stripped, is a decimal number, NaN or Infinity; never NULL."""
-    return F.coalesce(strip_blank(c).rlike(NUMBER_PATTERN), F.lit(False))
+    return number_shape(strip_blank(c))
+
+
+def number_shape(text: Column) -> Column:
+    """``reads_as_number`` for text already stripped."""
+    return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def to_number(c: Column | str) -> Column:
     """The unrounded double value of text that reads as a number, else NULL."""
-    return F.when(reads_as_number(c), strip_blank(c).try_cast("double"))
+    text = strip_blank(c)
+    return F.when(number_shape(text), text.try_cast("double"))
 
 
 def cast_amount(c: Column | str) -> Column:
@@ -58,15 +63,23 @@ def cast_amount(c: Column | str) -> Column:
     decimal; values too large for a decimal, NaN and the infinities go through a double.
     A zero result is always 0.0, never -0.0.
     """
-    text = strip_blank(c)
+    return amount_from_text(strip_blank(c))
+
+
+def amount_from_text(text: Column) -> Column:
+    """``cast_amount`` for text already stripped."""
     exact = F.round(text.try_cast("decimal(38,18)"), 2).cast("double")
     wide = F.round(text.try_cast("double"), 2)
-    return F.when(reads_as_number(c), F.coalesce(exact, wide))
+    return F.when(number_shape(text), F.coalesce(exact, wide))
 
 
 def cast_int(c: Column | str) -> Column:
     """Text to a 32-bit integer: fractions truncate toward zero; junk or overflow is NULL."""
-    text = strip_blank(c)
+    return int_from_text(strip_blank(c))
+
+
+def int_from_text(text: Column) -> Column:
+    """``cast_int`` for text already stripped."""
     whole = F.substring_index(text, ".", 1)
     value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
     return F.when(text.rlike(INTEGER_PATTERN), value)
@@ -79,11 +92,18 @@ def parse_timestamp(c: Column | str) -> Column:
     impossible date such as 30 February, gives NULL. Text of an accepted shape is given an
     explicit zone and read by Spark's own timestamp cast.
     """
-    text = strip_blank(c)
+    return timestamp_from_text(strip_blank(c))
+
+
+def timestamp_from_text(text: Column) -> Column:
+    """``parse_timestamp`` for text already stripped."""
     day = F.substring(text, 1, 10)
     clock = F.when(F.length(text) == 10, F.lit("00:00:00")).otherwise(F.substring(text, 12, 64))
     local = F.concat(day, F.lit("T"), clock)
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), local).otherwise(F.concat(local, F.lit("Z")))
+    has_zone = text.endswith("Z") | (
+        (F.length(text) > 19) & F.substring(text, -6, 1).isin("+", "-")
+    )
+    zoned = F.when(has_zone, local).otherwise(F.concat(local, F.lit("Z")))
     return F.when(text.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.parsing import (
-    cast_amount,
-    cast_int,
+    amount_from_text,
+    int_from_text,
     normalize_status,
-    parse_timestamp,
+    strip_blank,
+    timestamp_from_text,
     trim_label,
     utc_date,
 )
@@ -26,15 +27,13 @@ from feedforge.operators.clock import run_time_column
 from feedforge.operators.quality import EXPECTATIONS, expect_or_drop
 from feedforge.schema import KEY, SILVER_COLUMNS, SILVER_VALUE_COLUMNS
 
-# Typed replacements for raw fields, applied in place.
-_TYPED = {
-    "customer_id": cast_int,
-    "amount": cast_amount,
-    "quantity": cast_int,
-    "region": trim_label,
-    "category": trim_label,
-    "status": normalize_status,
+# Raw fields read from their text stripped of surrounding blanks, and how each is typed.
+_FROM_STRIPPED = {
+    "customer_id": int_from_text,
+    "amount": amount_from_text,
+    "quantity": int_from_text,
 }
+_LABELS = {"region": trim_label, "category": trim_label, "status": normalize_status}
 
 
 def standardize_and_cast(df: DataFrame, run_time: datetime | Column | None = None) -> DataFrame:
@@ -42,19 +41,25 @@ def standardize_and_cast(df: DataFrame, run_time: datetime | Column | None = Non
 
     ``timestamp`` is kept as text and followed by ``event_timestamp`` and ``event_date``;
     ids, amounts, quantities and labels are typed in place; ``processed_at`` is appended.
-    Columns not named here pass through unchanged.
+    Columns not named here pass through unchanged. Each text is stripped once, in a
+    projection of its own, and every parser reads the stripped value.
     """
+    stripped = [c for c in ("timestamp", *_FROM_STRIPPED) if c in df.columns]
+    kept = [c for c in df.columns if c not in ("event_timestamp", "event_date", "processed_at")]
+    staged = df.select(*kept, *[strip_blank(c).alias(f"_text_{c}") for c in stripped])
     out: list[Column] = []
-    for name in df.columns:
+    for name in kept:
         if name == "timestamp":
-            ts = parse_timestamp("timestamp")
+            ts = timestamp_from_text(F.col("_text_timestamp"))
             out += [F.col("timestamp"), ts.alias("event_timestamp"), utc_date(ts).alias("event_date")]
-        elif name in _TYPED:
-            out.append(_TYPED[name](name).alias(name))
-        elif name not in ("event_timestamp", "event_date", "processed_at"):
+        elif name in _FROM_STRIPPED:
+            out.append(_FROM_STRIPPED[name](F.col(f"_text_{name}")).alias(name))
+        elif name in _LABELS:
+            out.append(_LABELS[name](name).alias(name))
+        else:
             out.append(F.col(name))
     out.append(run_time_column(run_time).alias("processed_at"))
-    return df.select(*out)
+    return staged.select(*out)
 
 
 def latest_first(priority: Sequence[str] = ()) -> list[Column]:

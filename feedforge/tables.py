@@ -143,6 +143,18 @@ def ensure_target(spark: SparkSession, like: DataFrame, layers: Layers, table: s
     return spark.table(name)
 
 
+def stage_batch(spark: SparkSession, df: DataFrame, layers: Layers, table: str) -> DataFrame:
+    """Write a batch once to a staging folder of the table and read it back.
+
+    Later steps that use the batch more than once read the written rows instead of
+    recomputing their plan, an executor loss cannot change them, and the join planner sees
+    their true size.
+    """
+    path = f"{layers.data_dir(table)}/_staged/{_new_version_dir(layers, table).rsplit('/', 1)[-1]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def check_unique_keys(df: DataFrame, key: str) -> None:
     """Raise ``ValueError`` when a batch holds a NULL or repeated key.
 
@@ -172,10 +184,12 @@ def merge_upsert(
 
     The match is plain equality of the key, so the batch always wins, even with an older
     event. Stored rows whose key is not in the batch are kept unchanged; nothing is deleted.
-    The new table is the stored rows without a match (an anti join on the batch's keys,
-    which Spark broadcasts when its statistics show the key set is small and sort-merges
-    otherwise) plus the batch, written as a new version.
+    The batch is staged first, so its plan runs once. The new table is the stored rows
+    without a match (an anti join on the batch's keys, which Spark broadcasts when the
+    staged key set is small and sort-merges otherwise) plus the batch, written as a new
+    version.
     """
+    source = stage_batch(spark, source, layers, table)
     if check_keys:
         check_unique_keys(source, key)
     target = ensure_target(spark, source, layers, table)

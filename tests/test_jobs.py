@@ -20,7 +20,7 @@ from feedforge.reference_sql import GATED_SILVER, LOADED_SILVER, SILVER_VALUES
 from feedforge.schema import RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from feedforge.workspace import fresh_layers
 from tests.conftest import scale_dir
-from tests.rows import diff, duck, duck_bag, spark_bag
+from tests.rows import duck, duck_bag, spark_bag
 
 BUSINESS = SILVER_COLUMNS[:-1]
 SCALE = "sf0.001"

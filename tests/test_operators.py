@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
-
 from feedforge.operators import audits, cleanse, quality, summaries
 from feedforge.schema import RAW_FIELDS
 
