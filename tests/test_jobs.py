@@ -16,7 +16,7 @@ from feedforge.plans.incremental import (
     run_metrics,
 )
 from feedforge.plans.replay import run_replay
-from feedforge.reference_sql import GATED_SILVER, LOADED_SILVER, SILVER_VALUES
+from feedforge.expected_sql import GATED_SILVER, LOADED_SILVER, SILVER_VALUES
 from feedforge.schema import RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from feedforge.workspace import fresh_layers
 from tests.conftest import scale_dir
@@ -38,7 +38,7 @@ def seeded(spark, folder, label):
     return layers
 
 
-def test_incremental_load_matches_reference(spark, folder):
+def test_incremental_load_matches_expected_sql(spark, folder):
     layers = seeded(spark, folder, "inc")
     start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     metrics = run_incremental_load(spark, layers, runs.load(spark, folder, "txn_feed"), "feed")
