@@ -25,6 +25,7 @@ from feedforge.operators.summaries import revenue_by_category, units_by_region
 from feedforge.schema import KEY, RAW_SCHEMA, SILVER_COLUMNS
 from feedforge.tables import (
     Layers,
+    RunVersions,
     ensure_namespace,
     overwrite_table,
     point_table,
@@ -113,7 +114,9 @@ def seed_stream_silver(spark: SparkSession, layers: Layers, silver: DataFrame) -
     return overwrite_table(spark, _with_batch_order(seeded), layers, layers.silver)
 
 
-def upsert_later_files(spark: SparkSession, layers: Layers, batch: DataFrame) -> DataFrame:
+def upsert_later_files(
+    spark: SparkSession, layers: Layers, batch: DataFrame, versions: RunVersions | None = None
+) -> DataFrame:
     """Upsert one micro-batch of feed rows into Silver, the later-landed row winning.
 
     Per id, the candidate is the newest valid row from the latest file of the batch. It
@@ -145,7 +148,8 @@ def upsert_later_files(spark: SparkSession, layers: Layers, batch: DataFrame) ->
     )
     winners = contest.filter(F.col(f"s.{KEY}").isNull() | (rank("n") >= rank("s"))).select("n.*")
     kept = stored.join(winners.select(KEY), KEY, "left_anti")
-    return overwrite_table(spark, kept.unionByName(winners.select(*stored.columns)), layers, layers.silver)
+    merged = kept.unionByName(winners.select(*stored.columns))
+    return overwrite_table(spark, merged, layers, layers.silver, versions=versions)
 
 
 def _last_applied(spark: SparkSession, name: str) -> int:
@@ -157,15 +161,18 @@ def start_silver_upsert(
     stream: DataFrame,
     layers: Layers,
     checkpoint: str,
-    after_batch: Callable[[SparkSession, Layers], None] | None = None,
+    after_batch: Callable[[SparkSession, Layers, RunVersions], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep Silver current from the stream: gate, type, dedup and upsert each micro-batch.
 
     Silver must exist (see ``seed_stream_silver``). ``after_batch`` runs after each applied
-    micro-batch, for example to rebuild Gold.
+    micro-batch, for example to rebuild Gold. Each micro-batch writes a new Silver version;
+    the one the previous micro-batch of this run wrote is then deleted, so storage stays
+    at one copy however long the stream runs.
     """
     name = layers.name(layers.silver)
+    versions = RunVersions(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _last_applied(spark, name):
@@ -173,8 +180,9 @@ def start_silver_upsert(
         upsert_later_files(spark, layers, batch)
         props = table_properties(spark, name)
         point_table(spark, name, props["data_path"], properties={LAST_BATCH: str(batch_id)})
+        versions.replaced(name, props["data_path"])
         if after_batch is not None:
-            after_batch(spark, layers)
+            after_batch(spark, layers, versions)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -182,11 +190,11 @@ def start_silver_upsert(
     return writer.start()
 
 
-def rebuild_gold(spark: SparkSession, layers: Layers) -> None:
+def rebuild_gold(spark: SparkSession, layers: Layers, versions: RunVersions | None = None) -> None:
     """Replace both Gold tables from the streamed Silver."""
     silver = stored_silver(spark, layers)
-    overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue)
-    overwrite_table(spark, units_by_region(silver), layers, layers.gold_units)
+    overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue, versions=versions)
+    overwrite_table(spark, units_by_region(silver), layers, layers.gold_units, versions=versions)
 
 
 def stored_silver(spark: SparkSession, layers: Layers) -> DataFrame:

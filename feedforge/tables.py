@@ -52,6 +52,28 @@ class Layers:
         return (self.bronze, self.errors, self.silver, self.gold_revenue, self.gold_units)
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder through Hadoop's file system API, on whatever store holds it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+class RunVersions:
+    """Table versions one run wrote; a version is deleted once a newer one of the same run
+    has replaced it. Versions the run did not write are never touched.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.latest: dict[str, str] = {}
+
+    def replaced(self, name: str, path: str) -> None:
+        previous = self.latest.get(name)
+        self.latest[name] = path
+        if previous is not None and previous != path:
+            delete_dir(self.spark, previous)
+
+
 def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
     """Create the flow's schema, with its location under the data folder, if absent."""
     namespace = qualified_name(layers.catalog, layers.schema)
@@ -106,16 +128,20 @@ def overwrite_table(
     table: str,
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
+    versions: RunVersions | None = None,
 ) -> DataFrame:
     """Replace a table's rows and schema; return the table as stored.
 
     The rows are written to a new directory first; only when that write has committed is
-    the name repointed, so a failure leaves the old contents in place.
+    the name repointed, so a failure leaves the old contents in place. With ``versions``,
+    the version this run wrote before is deleted once the new one is in place.
     """
     path = _new_version_dir(layers, table)
     df.write.parquet(path)
     name = layers.name(table)
     point_table(spark, name, path, comment, properties)
+    if versions is not None:
+        versions.replaced(name, path)
     return spark.table(name)
 
 
@@ -150,11 +176,15 @@ def stage_batch(spark: SparkSession, df: DataFrame, layers: Layers, table: str)
     recomputing their plan, an executor loss cannot change them, and the join planner sees
     their true size.
     """
-    path = f"{layers.data_dir(table)}/_staged/{_new_version_dir(layers, table).rsplit('/', 1)[-1]}"
+    path = _staging_dir(layers, table)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _staging_dir(layers: Layers, table: str) -> str:
+    return f"{layers.data_dir(table)}/_staged/{_new_version_dir(layers, table).rsplit('/', 1)[-1]}"
+
+
 def check_unique_keys(df: DataFrame, key: str) -> None:
     """Raise ``ValueError`` when a batch holds a NULL or repeated key.
 
@@ -179,23 +209,30 @@ def merge_upsert(
     table: str,
     key: str = "transaction_id",
     check_keys: bool = True,
+    versions: RunVersions | None = None,
 ) -> DataFrame:
     """Upsert a keyed batch: matched rows are replaced whole, new keys added, others kept.
 
     The match is plain equality of the key, so the batch always wins, even with an older
     event. Stored rows whose key is not in the batch are kept unchanged; nothing is deleted.
-    The batch is staged first, so its plan runs once. The new table is the stored rows
+    The batch is staged first, so its plan runs once, and the staged copy is deleted when
+    the merge is done. The new table is the stored rows
     without a match (an anti join on the batch's keys, which Spark broadcasts when the
     staged key set is small and sort-merges otherwise) plus the batch, written as a new
     version.
     """
-    source = stage_batch(spark, source, layers, table)
-    if check_keys:
-        check_unique_keys(source, key)
-    target = ensure_target(spark, source, layers, table)
-    kept = target.join(source.select(key), on=key, how="left_anti")
-    merged = kept.unionByName(source.select(*target.columns))
-    return overwrite_table(spark, merged, layers, table)
+    staged_dir = _staging_dir(layers, table)
+    source.write.parquet(staged_dir)
+    try:
+        staged = spark.read.parquet(staged_dir)
+        if check_keys:
+            check_unique_keys(staged, key)
+        target = ensure_target(spark, staged, layers, table)
+        kept = target.join(staged.select(key), on=key, how="left_anti")
+        merged = kept.unionByName(staged.select(*target.columns))
+        return overwrite_table(spark, merged, layers, table, versions=versions)
+    finally:
+        delete_dir(spark, staged_dir)
 
 
 def materialize_table(
