@@ -26,6 +26,8 @@ from feedforge.schema import KEY, RAW_SCHEMA, SILVER_COLUMNS
 from feedforge.tables import (
     Layers,
     RunVersions,
+    delete_dir,
+    staging_dir,
     ensure_namespace,
     overwrite_table,
     point_table,
@@ -121,9 +123,9 @@ def upsert_later_files(
 
     Per id, the candidate is the newest valid row from the latest file of the batch. It
     replaces the stored row only when its (landing time, file, event time) is at least the
-    stored one's, compared on a join of the candidates with the stored keys alone.
+    stored one's, compared on a join of the candidates with the stored keys alone. The
+    candidates are staged once, since both joins read them, and deleted afterwards.
     """
-    name = layers.name(layers.silver)
     typed = standardize_and_cast(valid_rows(batch), F.current_timestamp())
     picked = dedup_latest(typed, KEY, priority=("landed_at", "source_file"))
     candidates = _with_batch_order(
@@ -133,6 +135,18 @@ def upsert_later_files(
             F.col("source_file").alias(BATCH_FILE),
         )
     )
+    staged_dir = staging_dir(layers, layers.silver)
+    candidates.write.parquet(staged_dir)
+    try:
+        return _merge_later(spark, layers, spark.read.parquet(staged_dir), versions)
+    finally:
+        delete_dir(spark, staged_dir)
+
+
+def _merge_later(
+    spark: SparkSession, layers: Layers, candidates: DataFrame, versions: RunVersions | None
+) -> DataFrame:
+    name = layers.name(layers.silver)
     stored = spark.table(name)
     order = (BATCH_LANDED, BATCH_FILE, "event_timestamp")
 

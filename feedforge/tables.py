@@ -169,19 +169,8 @@ def ensure_target(spark: SparkSession, like: DataFrame, layers: Layers, table: s
     return spark.table(name)
 
 
-def stage_batch(spark: SparkSession, df: DataFrame, layers: Layers, table: str) -> DataFrame:
-    """Write a batch once to a staging folder of the table and read it back.
-
-    Later steps that use the batch more than once read the written rows instead of
-    recomputing their plan, an executor loss cannot change them, and the join planner sees
-    their true size.
-    """
-    path = _staging_dir(layers, table)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _staging_dir(layers: Layers, table: str) -> str:
+def staging_dir(layers: Layers, table: str) -> str:
+    """A new folder for rows staged on their way into a table."""
     return f"{layers.data_dir(table)}/_staged/{_new_version_dir(layers, table).rsplit('/', 1)[-1]}"
 
 
@@ -221,7 +210,7 @@ def merge_upsert(
     staged key set is small and sort-merges otherwise) plus the batch, written as a new
     version.
     """
-    staged_dir = _staging_dir(layers, table)
+    staged_dir = staging_dir(layers, table)
     source.write.parquet(staged_dir)
     try:
         staged = spark.read.parquet(staged_dir)
