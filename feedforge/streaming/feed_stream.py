@@ -24,9 +24,13 @@ from feedforge.operators.quality import quarantine_rows, valid_rows
 from feedforge.operators.summaries import revenue_by_category, units_by_region
 from feedforge.schema import KEY, RAW_SCHEMA, SILVER_COLUMNS
 from feedforge.tables import (
+    DATA_PATH,
+    DATA_TABLE,
     Layers,
     RunVersions,
     delete_dir,
+    replace_with_parts,
+    repoint_with,
     staging_dir,
     ensure_namespace,
     overwrite_table,
@@ -162,8 +166,8 @@ def _merge_later(
     )
     winners = contest.filter(F.col(f"s.{KEY}").isNull() | (rank("n") >= rank("s"))).select("n.*")
     kept = stored.join(winners.select(KEY), KEY, "left_anti")
-    merged = kept.unionByName(winners.select(*stored.columns))
-    return overwrite_table(spark, merged, layers, layers.silver, versions=versions)
+    parts = [kept, winners.select(*stored.columns)]
+    return replace_with_parts(spark, parts, layers, layers.silver, versions=versions)
 
 
 def _last_applied(spark: SparkSession, name: str) -> int:
@@ -192,9 +196,9 @@ def start_silver_upsert(
         if batch_id <= _last_applied(spark, name):
             return
         upsert_later_files(spark, layers, batch)
+        repoint_with(spark, name, {LAST_BATCH: str(batch_id)})
         props = table_properties(spark, name)
-        point_table(spark, name, props["data_path"], properties={LAST_BATCH: str(batch_id)})
-        versions.replaced(name, props["data_path"])
+        versions.replaced(name, props[DATA_PATH], props.get(DATA_TABLE))
         if after_batch is not None:
             after_batch(spark, layers, versions)
 

@@ -5,14 +5,20 @@ writes the new rows to a fresh directory and then repoints the view in one catal
 so a write that fails midway leaves the previous contents readable, a table can be
 replaced by a query that reads it, and the new schema replaces the old one. Appends add
 files to the current directory. Older directories are left in place for readers that
-still hold them.
+still hold them, unless the same run wrote them (see ``RunVersions``).
+
+A keyed table can be stored bucketed by its key (``Layers.silver_buckets``). Each version
+is then an external bucketed table under the version directory, and the view selects
+from it. An upsert reads such a table bucket by bucket, so its anti join shuffles only
+the batch, never the stored rows, and writes the kept rows back bucket-aligned.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +26,10 @@ from pyspark.sql import functions as F
 
 
 DATA_PATH = "data_path"
+DATA_TABLE = "data_table"
+BUCKETS = "bucket_count"
+BUCKET_KEY = "bucket_key"
+_SOURCE_PROPS = (DATA_PATH, DATA_TABLE, BUCKETS, BUCKET_KEY)
 
 
 def qualified_name(*parts: str | None) -> str:
@@ -39,6 +49,8 @@ class Layers:
     silver: str = "silver_transactions"
     gold_revenue: str = "gold_revenue_by_category"
     gold_units: str = "gold_units_by_region"
+    silver_buckets: int = 0
+    key: str = "transaction_id"
 
     def name(self, table: str) -> str:
         """The qualified name of one of this flow's tables."""
@@ -51,6 +63,12 @@ class Layers:
     def all_tables(self) -> tuple[str, ...]:
         return (self.bronze, self.errors, self.silver, self.gold_revenue, self.gold_units)
 
+    def bucketing(self, table: str) -> tuple[int, str] | None:
+        """(buckets, key) when ``table`` is stored bucketed by its key, else None."""
+        if table == self.silver and self.silver_buckets > 0:
+            return self.silver_buckets, self.key
+        return None
+
 
 def delete_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder through Hadoop's file system API, on whatever store holds it."""
@@ -65,13 +83,16 @@ class RunVersions:
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.latest: dict[str, str] = {}
+        self.latest: dict[str, tuple[str, str | None]] = {}
 
-    def replaced(self, name: str, path: str) -> None:
+    def replaced(self, name: str, path: str, data_table: str | None = None) -> None:
         previous = self.latest.get(name)
-        self.latest[name] = path
-        if previous is not None and previous != path:
-            delete_dir(self.spark, previous)
+        self.latest[name] = (path, data_table)
+        if previous is not None and previous[0] != path:
+            old_path, old_table = previous
+            if old_table:
+                self.spark.sql(f"DROP TABLE IF EXISTS {old_table}")
+            delete_dir(self.spark, old_path)
 
 
 def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
@@ -105,22 +126,84 @@ def point_table(
     path: str,
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
+    data_table: str | None = None,
 ) -> None:
     """Make ``name`` read the Parquet files under ``path``; one atomic catalog change.
 
-    The directory is kept as the ``data_path`` property, so appends can find it.
+    With ``data_table`` the view reads that catalog table (stored under ``path``) instead,
+    which keeps its bucketing visible to the planner. The directory and table are kept as
+    properties, so appends and later repoints can find them.
     """
     clauses = []
     if comment is not None:
         clauses.append(f"COMMENT {_sql_text(comment)}")
     props = {**(properties or {}), DATA_PATH: path}
+    if data_table:
+        props[DATA_TABLE] = data_table
     pairs = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in props.items())
     clauses.append(f"TBLPROPERTIES ({pairs})")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} {' '.join(clauses)} AS SELECT * FROM parquet.`{path}`"
+    source = data_table or f"parquet.`{path}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {' '.join(clauses)} AS SELECT * FROM {source}")
+
+
+def repoint_with(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    """Recreate the view on the same stored data, adding or changing properties."""
+    current = table_properties(spark, name)
+    keep = {k: v for k, v in current.items() if k in (BUCKETS, BUCKET_KEY)}
+    point_table(
+        spark,
+        name,
+        current[DATA_PATH],
+        table_comment(spark, name),
+        {**keep, **properties},
+        current.get(DATA_TABLE),
     )
 
 
+def _version_table(layers: Layers, table: str, path: str) -> str:
+    version = path.rsplit("/", 1)[-1].replace("-", "_")
+    return layers.name(f"{table}__{version}")
+
+
+@contextmanager
+def bucket_aligned_reads(spark: SparkSession) -> Iterator[None]:
+    """Read bucketed tables bucket by bucket even when no join or aggregation needs it.
+
+    A rewrite of a bucketed table then keeps each task inside one bucket, so it writes one
+    file per bucket rather than one per bucket per task.
+    """
+    option = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
+def _write_version(
+    parts: list[DataFrame], path: str, version_table: str | None, bucketing: tuple[int, str] | None
+) -> None:
+    """Write the parts of a new version; bucketed, the first part is assumed bucket-aligned
+    and each later part is repartitioned into the same buckets, so a version holds at most
+    one file per bucket per part.
+    """
+    if bucketing is None:
+        whole = parts[0]
+        for part in parts[1:]:
+            whole = whole.unionByName(part)
+        whole.write.parquet(path)
+        return
+    buckets, key = bucketing
+    spark = parts[0].sparkSession
+    with bucket_aligned_reads(spark):
+        for i, part in enumerate(parts):
+            if i:
+                part = part.repartition(buckets, key)
+            writer = part.write.mode("append" if i else "errorifexists").option("path", path)
+            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(version_table)
+
+
 def overwrite_table(
     spark: SparkSession,
     df: DataFrame,
@@ -136,12 +219,30 @@ def overwrite_table(
     the name repointed, so a failure leaves the old contents in place. With ``versions``,
     the version this run wrote before is deleted once the new one is in place.
     """
+    return replace_with_parts(spark, [df], layers, table, comment, properties, versions)
+
+
+def replace_with_parts(
+    spark: SparkSession,
+    parts: list[DataFrame],
+    layers: Layers,
+    table: str,
+    comment: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    versions: RunVersions | None = None,
+) -> DataFrame:
+    """Replace a table with the union of ``parts``, written as one new version."""
     path = _new_version_dir(layers, table)
-    df.write.parquet(path)
+    bucketing = layers.bucketing(table)
+    version_table = _version_table(layers, table, path) if bucketing else None
+    _write_version(parts, path, version_table, bucketing)
     name = layers.name(table)
-    point_table(spark, name, path, comment, properties)
+    props = dict(properties or {})
+    if bucketing:
+        props.update({BUCKETS: str(bucketing[0]), BUCKET_KEY: bucketing[1]})
+    point_table(spark, name, path, comment, props, version_table)
     if versions is not None:
-        versions.replaced(name, path)
+        versions.replaced(name, path, version_table)
     return spark.table(name)
 
 
@@ -155,7 +256,15 @@ def append_table(spark: SparkSession, df: DataFrame, layers: Layers, table: str)
     name = layers.name(table)
     if not table_exists(spark, name):
         return overwrite_table(spark, df, layers, table)
-    df.write.mode("append").parquet(current_dir(spark, name))
+    props = table_properties(spark, name)
+    if DATA_TABLE in props:
+        buckets, key = int(props[BUCKETS]), props[BUCKET_KEY]
+        df.repartition(buckets, key).write.mode("append").bucketBy(buckets, key).sortBy(
+            key
+        ).saveAsTable(props[DATA_TABLE])
+        spark.catalog.refreshTable(props[DATA_TABLE])
+    else:
+        df.write.mode("append").parquet(props[DATA_PATH])
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -205,10 +314,10 @@ def merge_upsert(
     The match is plain equality of the key, so the batch always wins, even with an older
     event. Stored rows whose key is not in the batch are kept unchanged; nothing is deleted.
     The batch is staged first, so its plan runs once, and the staged copy is deleted when
-    the merge is done. The new table is the stored rows
-    without a match (an anti join on the batch's keys, which Spark broadcasts when the
-    staged key set is small and sort-merges otherwise) plus the batch, written as a new
-    version.
+    the merge is done. The new table is the stored rows without a match (an anti join on
+    the batch's keys, which Spark broadcasts when the staged key set is small and
+    sort-merges otherwise; a bucketed target is read bucket by bucket, so only the batch
+    shuffles) plus the batch, written as a new version.
     """
     staged_dir = staging_dir(layers, table)
     source.write.parquet(staged_dir)
@@ -218,8 +327,8 @@ def merge_upsert(
             check_unique_keys(staged, key)
         target = ensure_target(spark, staged, layers, table)
         kept = target.join(staged.select(key), on=key, how="left_anti")
-        merged = kept.unionByName(staged.select(*target.columns))
-        return overwrite_table(spark, merged, layers, table, versions=versions)
+        parts = [kept, staged.select(*target.columns)]
+        return replace_with_parts(spark, parts, layers, table, versions=versions)
     finally:
         delete_dir(spark, staged_dir)
 

@@ -31,9 +31,18 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_layers(spark: SparkSession, label: str) -> Layers:
-    """A new, uniquely named schema and data folder for one run of a job."""
+    """A new, uniquely named schema and data folder for one run of a job.
+
+    Silver is stored bucketed by transaction id into as many buckets as the session's
+    shuffle partitions, so upserts shuffle only their batch.
+    """
     tag = uuid.uuid4().hex[:10]
-    return Layers(root=f"{shared_root(spark)}/feedforge/{label}-{tag}", schema=f"{label}_{tag}")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return Layers(
+        root=f"{shared_root(spark)}/feedforge/{label}-{tag}",
+        schema=f"{label}_{tag}",
+        silver_buckets=buckets,
+    )
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
