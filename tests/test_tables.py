@@ -96,3 +96,29 @@ def test_row_counts_in_one_job(spark, layers):
     tables.overwrite_table(spark, spark.range(0), layers, "b")
     row = tables.row_counts(spark, {"x": layers.name("a"), "y": layers.name("b")}).first()
     assert (row.x, row.y) == (3, 0)
+
+
+def test_bucketed_upsert_shuffles_only_the_batch(spark):
+    import os
+
+    from feedforge.tables import Layers
+
+    base = fresh_layers(spark, "bucketed")
+    layers = Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=4, key="k")
+    tables.ensure_namespace(spark, layers)
+    stored = spark.range(2000).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.col("id").alias("v"))
+    tables.overwrite_table(spark, stored, layers, "keyed")
+    batch = spark.range(1500, 2500).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.lit(-1).cast("long").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        target = spark.table(layers.name("keyed"))
+        plan = target.join(batch.select("k"), "k", "left_anti")._jdf.queryExecution().executedPlan().toString()
+        merged = tables.merge_upsert(spark, batch, layers, "keyed", key="k")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert merged.count() == 2500 and merged.filter("v = -1").count() == 1000
+    path = tables.current_dir(spark, layers.name("keyed"))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    assert len([f for f in os.listdir(local) if f.endswith(".parquet")]) <= 2 * 4
