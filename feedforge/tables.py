@@ -160,6 +160,16 @@ def repoint_with(spark: SparkSession, name: str, properties: Mapping[str, str])
     )
 
 
+def stored_bucketing(spark: SparkSession, name: str) -> tuple[int, str] | None:
+    """(buckets, key) of a stored bucketed table, else None."""
+    if not table_exists(spark, name):
+        return None
+    props = table_properties(spark, name)
+    if BUCKETS not in props:
+        return None
+    return int(props[BUCKETS]), props[BUCKET_KEY]
+
+
 def _version_table(layers: Layers, table: str, path: str) -> str:
     version = path.rsplit("/", 1)[-1].replace("-", "_")
     return layers.name(f"{table}__{version}")
@@ -231,9 +241,15 @@ def replace_with_parts(
     properties: Mapping[str, str] | None = None,
     versions: RunVersions | None = None,
 ) -> DataFrame:
-    """Replace a table with the union of ``parts``, written as one new version."""
+    """Replace a table with the union of ``parts``, written as one new version.
+
+    A table already stored bucketed keeps its bucket count and key, whatever the session,
+    so stored versions stay aligned with each other.
+    """
     path = _new_version_dir(layers, table)
-    bucketing = layers.bucketing(table)
+    bucketing = stored_bucketing(spark, layers.name(table)) or layers.bucketing(table)
+    if bucketing is not None and bucketing[1] not in parts[0].columns:
+        bucketing = None
     version_table = _version_table(layers, table, path) if bucketing else None
     _write_version(parts, path, version_table, bucketing)
     name = layers.name(table)

@@ -122,3 +122,17 @@ def test_bucketed_upsert_shuffles_only_the_batch(spark):
     path = tables.current_dir(spark, layers.name("keyed"))
     local = path[len("file:"):] if path.startswith("file:") else path
     assert len([f for f in os.listdir(local) if f.endswith(".parquet")]) <= 2 * 4
+
+
+def test_bucket_count_stays_with_the_table(spark):
+    from feedforge.tables import Layers, stored_bucketing
+
+    base = fresh_layers(spark, "buckets_kept")
+    first = Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=3, key="k")
+    tables.ensure_namespace(spark, first)
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    tables.overwrite_table(spark, rows, first, "keyed")
+    later = Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=11, key="k")
+    tables.merge_upsert(spark, spark.createDataFrame([("b", 20)], "k string, v int"), later, "keyed", key="k")
+    assert stored_bucketing(spark, first.name("keyed")) == (3, "k")
+    assert sorted(tuple(r) for r in spark.table(first.name("keyed")).collect()) == [("a", 1), ("b", 20)]
