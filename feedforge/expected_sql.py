@@ -289,6 +289,10 @@ REVENUE_BY_EVENT_DATE = f"""SELECT event_date, {_money_total('amount')} AS total
        CAST(sum(quantity) AS BIGINT) AS total_units_sold, count(*) AS transaction_count
 FROM silver_prior GROUP BY event_date"""
 
+REVENUE_BY_REGION_AND_CATEGORY = f"""SELECT region, category, {_money_total('amount')} AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold, count(*) AS transaction_count
+FROM silver_prior GROUP BY region, category"""
+
 LATE_ARRIVALS_BY_FILE = f"""WITH {TYPED_FEED},
 lags AS (
   SELECT source_file, landed_at, event_timestamp,
@@ -339,4 +343,5 @@ BY_JOB = {
     "gold_silver_reconciliation": GOLD_SILVER_RECONCILIATION,
     "revenue_by_event_date": REVENUE_BY_EVENT_DATE,
     "late_arrivals_by_file": LATE_ARRIVALS_BY_FILE,
+    "revenue_by_region_and_category": REVENUE_BY_REGION_AND_CATEGORY,
 }

@@ -142,3 +142,16 @@ def revenue_by_event_date(silver: DataFrame) -> DataFrame:
         F.sum(F.col("quantity").cast("long")).alias("total_units_sold"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
+
+
+def revenue_by_region_and_category(silver: DataFrame) -> DataFrame:
+    """Per (region, category), NULLs their own values: revenue, units and transactions.
+
+    Both Gold summaries are cuts of this table: summing it over regions gives revenue by
+    category, and over categories units by region.
+    """
+    return silver.groupBy("region", "category").agg(
+        exact_money_sum("amount").alias("total_revenue"),
+        F.sum(F.col("quantity").cast("long")).alias("total_units_sold"),
+        F.count(F.lit(1)).alias("transaction_count"),
+    )

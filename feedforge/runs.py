@@ -261,6 +261,11 @@ def revenue_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.revenue_by_event_date(_prior(spark, tables_dir))
 
 
+def revenue_by_region_and_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and transactions per (region, category) over stored Silver."""
+    return summaries.revenue_by_region_and_category(_prior(spark, tables_dir))
+
+
 def late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: valid rows, rows landing more than a day after their event, lag."""
     typed = cleanse.standardize_and_cast(quality.valid_rows(_feed(spark, tables_dir)))
