@@ -163,7 +163,9 @@ FLAG_NEGATIVE_AMOUNT = f"SELECT amount, {NEGATIVE} AS negative FROM txn_feed"
 
 ERROR_REASON = f"SELECT transaction_id, amount, {REASON} AS error_reason FROM txn_feed"
 
-VALID_ROWS = f"SELECT * FROM txn_feed WHERE NOT {MISSING} AND NOT {NEGATIVE}"
+VALID_ROWS = f"""SELECT transaction_id, "timestamp", customer_id, region, amount, quantity,
+       category, status, source_file, timezone('UTC', landed_at) AS landed_at
+FROM txn_feed WHERE NOT {MISSING} AND NOT {NEGATIVE}"""
 
 EXPECT_OR_DROP = f"""WITH {TYPED_FEED}
 SELECT transaction_id, {SILVER_VALUES} FROM typed WHERE {VALID_ID} AND {NON_NEGATIVE}"""
@@ -190,7 +192,7 @@ GATE_ACCOUNTING = f"""SELECT count(*) AS input_rows,
          + count(*) FILTER (WHERE {MISSING} OR {NEGATIVE}) = count(*) AS balanced
 FROM txn_feed"""
 
-REJECTS_BY_FILE = f"""SELECT source_file, landed_at, count(*) AS input_rows,
+REJECTS_BY_FILE = f"""SELECT source_file, timezone('UTC', landed_at) AS landed_at, count(*) AS input_rows,
        count(*) FILTER (WHERE {MISSING} OR {NEGATIVE}) AS rejected_rows
 FROM txn_feed GROUP BY source_file, landed_at"""
 
@@ -298,7 +300,7 @@ lags AS (
   SELECT source_file, landed_at, event_timestamp,
          epoch(landed_at) - epoch(CAST(event_timestamp AS TIMESTAMPTZ)) AS lag
   FROM typed WHERE NOT missing AND NOT negative)
-SELECT source_file, landed_at, count(*) AS valid_rows,
+SELECT source_file, timezone('UTC', landed_at) AS landed_at, count(*) AS valid_rows,
        count(*) FILTER (WHERE lag > 86400) AS late_rows,
        count(*) FILTER (WHERE event_timestamp IS NULL) AS unreadable_time_rows,
        CAST(floor(max(lag) / 86400) AS BIGINT) AS max_lag_days
