@@ -35,7 +35,6 @@ from feedforge.tables import (
     ensure_namespace,
     overwrite_table,
     point_table,
-    table_exists,
     table_properties,
 )
 
@@ -225,7 +224,3 @@ def register_sink(spark: SparkSession, layers: Layers, table: str, path: str) ->
     ensure_namespace(spark, layers)
     point_table(spark, layers.name(table), path)
     return spark.table(layers.name(table))
-
-
-def silver_exists(spark: SparkSession, layers: Layers) -> bool:
-    return table_exists(spark, layers.name(layers.silver))
