@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import exact, language, mixing, packing, simhash
+from feedforge.llm import exact, language, mixing, packing, repeats, simhash
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents")
     model = language.fit(docs.filter(fold() != 0))
     return language.identify(docs, model).select("doc_id", (fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what is left of it without strings that occur earlier."""
+    return repeats.remove_repeats(load(spark, tables_dir, "documents"))
