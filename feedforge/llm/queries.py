@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import exact, language, mixing, packing, repeats, simhash
+from feedforge.llm import exact, language, mixing, packing, repeats, simhash, vectors
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with what is left of it without strings that occur earlier."""
     return repeats.remove_repeats(load(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its number of close ones and its group."""
+    return vectors.near_duplicate_vectors(load(spark, tables_dir, "embeddings"))
