@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import exact, language, mixing, packing, repeats, simhash, vectors
+from feedforge.llm import exact, language, licenses, mixing, packing, pages, repeats, scoring, simhash, vectors
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its number of close ones and its group."""
     return vectors.near_duplicate_vectors(load(spark, tables_dir, "embeddings"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return licenses.scan_licenses(load(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page with its main text."""
+    return pages.extract_main_text(load(spark, tables_dir, "pages"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model that never saw the held-out fold."""
+    docs = load(spark, tables_dir, "documents")
+    scores = scoring.score_texts(docs, docs.filter(fold() != 1))
+    return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
