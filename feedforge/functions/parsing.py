@@ -16,16 +16,16 @@ _BLANKS = "".join(chr(code) for code in range(0x21))
 
 # A number: optional sign, digits with at most one decimal point (at least one digit),
 # optional exponent; or NaN / Infinity with an optional sign.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 # An integer reading: optional sign, digits with at most one decimal point (at least one digit).
-INTEGER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # The event-time shapes that read: a date, optionally followed by T or a space, a time of day
 # with 1 to 6 fraction digits, and Z or an offset +HH:MM / -HH:MM.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -68,7 +68,9 @@ def cast_amount(c: Column | str) -> Column:
 
 def amount_from_text(text: Column) -> Column:
     """``cast_amount`` for text already stripped."""
-    exact = F.round(text.try_cast("decimal(38,18)"), 2).cast("double")
+    # Digits past the 18th decimal are cut, not rounded: they can't change the second one.
+    written = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+\z", "$1")
+    exact = F.round(written.try_cast("decimal(38,18)"), 2).cast("double")
     wide = F.round(text.try_cast("double"), 2)
     return F.when(number_shape(text), F.coalesce(exact, wide))
 
@@ -109,7 +111,8 @@ def timestamp_from_text(text: Column) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    micros, day = F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)
+    days = ((micros - F.pmod(micros, day)) / day).cast("int")  # a whole number, so the division is exact
     return F.date_from_unix_date(days)
 
 

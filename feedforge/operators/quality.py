@@ -36,11 +36,6 @@ def flag_negative_amount(df: DataFrame, amount: str = "amount") -> DataFrame:
     return df.withColumn("negative", negative_amount(amount))
 
 
-def with_error_reason(df: DataFrame) -> DataFrame:
-    """Add ``error_reason`` naming every failed rule; the empty string when none failed."""
-    return df.withColumn("error_reason", error_reason(missing_key(), negative_amount()))
-
-
 def is_rejected() -> Column:
     """The gate: a record is rejected when its id is missing or its amount is negative."""
     return missing_key() | negative_amount()
@@ -137,5 +132,3 @@ def rejects_by_file(df: DataFrame) -> DataFrame:
         F.count_if(is_rejected()).alias("rejected_rows"),
     )
 
-
-REASONS = (MISSING_ID, NEGATIVE_AMOUNT, MISSING_ID + REASON_SEPARATOR + NEGATIVE_AMOUNT)

@@ -11,26 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedforge.workspace import shared_root
+
 
 def exact_money_sum(c: str) -> Column:
-    """Sum of a 2-place double measure, exact to the cent and rounded to 2 places.
+    """Sum of a double measure, rounded to 2 places once all values are added.
 
-    Each finite value becomes whole cents (a 64-bit integer), so the total is exact and the
-    same under any partitioning. NaN and the infinities, or totals beyond what whole cents
-    hold exactly, use the double sum instead. NULL when every value is NULL; NaN when any
-    value is NaN.
+    Values are added as decimals with 10 places, so the total is the same under any
+    partitioning. NaN, the infinities and values of 10^18 and more don't fit a decimal; a total
+    that holds one is the double sum instead. NULL when every value is NULL.
     """
     col = F.col(c)
-    as_double = F.sum(col)
-    finite = ~F.isnan(col) & (F.abs(col) < F.lit(1e13))
-    cents = F.when(finite, F.round(col * F.lit(100)).cast("long"))
-    cents_total = F.try_sum(cents)
-    all_exact = (F.count(col) == F.count(cents)) & (F.abs(cents_total) < F.lit(2**53))
-    exact = (cents_total.cast("double") / F.lit(100.0))
-    return F.when(all_exact, exact).otherwise(F.round(as_double, 2))
+    decimals = F.when(~F.isnan(col), col.try_cast("decimal(28,10)"))
+    total = F.try_sum(decimals)
+    fits = (F.count(col) == F.count(decimals)) & total.isNotNull()
+    return F.when(fits, F.round(total, 2).cast("double")).otherwise(F.round(F.sum(col), 2))
 
 
 def revenue_by_category(silver: DataFrame) -> DataFrame:
@@ -71,10 +69,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     index inside its partition plus the row count of the partitions before it. Only one
     count per partition crosses to the offsets table, which is broadcast.
     """
-    spark = SparkSession.getActiveSession()
-    ranked = df.orderBy(*order)
-    if spark is not None and spark.sparkContext.getCheckpointDir():
-        ranked = ranked.checkpoint(eager=True)
+    shared_root(df.sparkSession)  # both passes must see the same partitions
+    ranked = df.orderBy(*order).checkpoint(eager=True)
     tagged = ranked.withColumn("_part", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id()
     )

@@ -71,12 +71,15 @@ def run_replay(
     Creates the schema and an empty Silver first when absent. Afterwards Bronze and Errors
     hold the last batch only, Silver holds every id's winner from the last batch with a
     valid row for it, Gold reflects the final Silver, and the ledger lists every batch.
-    Returns the five row counts.
+    With no batch pending, only Gold is rebuilt. Returns the five row counts.
     """
     run_time = run_time or run_started()
     ensure_namespace(spark, layers)
     ensure_target(spark, spark.createDataFrame([], SILVER_SCHEMA), layers, layers.silver)
     pending = pending_rows(spark, layers, feed, batch_columns)
+    if table_exists(spark, layers.name(layers.errors)) and pending.isEmpty():
+        run_gold_stage(spark, layers)  # the run before may have stopped just short of it
+        return run_metrics(spark, layers).first().asDict()
 
     typed = standardize_and_cast(valid_rows(pending), run_time)
     winners = project_silver(dedup_latest(typed, KEY, priority=batch_columns))

@@ -19,9 +19,6 @@ RAW_FIELDS = (
 # Everything is read as text so that no bad value can fail ingestion; typing happens later.
 RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RAW_FIELDS])
 
-# Lineage columns a landed table carries next to the raw fields.
-FEED_LINEAGE = ("source_file", "landed_at")
-
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField("transaction_id", T.StringType(), True),
@@ -43,19 +40,3 @@ SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
 SILVER_VALUE_COLUMNS = SILVER_COLUMNS[1:-1]
 
 KEY = "transaction_id"
-
-REVENUE_SCHEMA = T.StructType(
-    [
-        T.StructField("category", T.StringType(), True),
-        T.StructField("total_revenue", T.DoubleType(), True),
-        T.StructField("transaction_count", T.LongType(), False),
-    ]
-)
-
-UNITS_SCHEMA = T.StructType(
-    [
-        T.StructField("region", T.StringType(), True),
-        T.StructField("total_units_sold", T.LongType(), True),
-        T.StructField("transaction_count", T.LongType(), False),
-    ]
-)

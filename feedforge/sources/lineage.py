@@ -29,17 +29,3 @@ def bronze_rows(
 ) -> DataFrame:
     """The eight raw fields, untouched, plus the two lineage columns."""
     return audit_columns(df.select(*RAW_FIELDS), source_path, run_time)
-
-
-def spread_thin(df: DataFrame) -> DataFrame:
-    """Spread a scan that Spark split into fewer partitions than the session has cores.
-
-    A feed landed as one large file with one row group is read by a single task, and
-    every per-row parser would run in it. Only then are the rows dealt round-robin to one
-    partition per core; an input already split at least that finely is left as it is, so
-    at scale this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -6,12 +6,14 @@
   order of the file it came from, and an incoming row replaces the stored one only when
   its file landed later, or is the same file with a newer or equal event. So the end
   state is that of applying the files in landing order, however files are grouped into
-  micro-batches or in whatever order they arrive. A replayed micro-batch id is skipped.
+  micro-batches or in whatever order they arrive. A micro-batch that the same stream has
+  applied already is skipped; a stream with a new checkpoint is another stream.
 * Gold is rebuilt from Silver after each Silver upsert.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,8 +157,8 @@ def _merge_later(
 
     def rank(prefix: str):
         return F.struct(
-            F.col(f"{prefix}.{BATCH_LANDED}"),
-            F.col(f"{prefix}.{BATCH_FILE}"),
+            F.coalesce(F.col(f"{prefix}.{BATCH_LANDED}"), F.lit(_EARLIEST).cast("timestamp")),
+            F.coalesce(F.col(f"{prefix}.{BATCH_FILE}"), F.lit("")),
             F.coalesce(F.unix_micros(F.col(f"{prefix}.event_timestamp")), F.lit(-(2**62))),
         )
 
@@ -166,11 +168,17 @@ def _merge_later(
     winners = contest.filter(F.col(f"s.{KEY}").isNull() | (rank("n") >= rank("s"))).select("n.*")
     kept = stored.join(winners.select(KEY), KEY, "left_anti")
     parts = [kept, winners.select(*stored.columns)]
-    return replace_with_parts(spark, parts, layers, layers.silver, versions=versions)
+    return replace_with_parts(spark, parts, layers, layers.silver, versions=versions, keeps_stored=True)
 
 
-def _last_applied(spark: SparkSession, name: str) -> int:
-    return int(table_properties(spark, name).get(LAST_BATCH, "-1"))
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it first wrote this checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def _applied_batches(spark: SparkSession, name: str) -> dict[str, str]:
+    """The last micro-batch that each stream applied to a stored table, as table properties."""
+    return {k: v for k, v in table_properties(spark, name).items() if k.startswith(LAST_BATCH)}
 
 
 def start_silver_upsert(
@@ -183,8 +191,8 @@ def start_silver_upsert(
 ) -> StreamingQuery:
     """Keep Silver current from the stream: gate, type, dedup and upsert each micro-batch.
 
-    Silver must exist (see ``seed_stream_silver``). ``after_batch`` runs after each applied
-    micro-batch, for example to rebuild Gold. Each micro-batch writes a new Silver version;
+    Silver must exist (see ``seed_stream_silver``). ``after_batch`` runs after each
+    micro-batch, for example to rebuild Gold, also when a restart finds it applied already. Each micro-batch writes a new Silver version;
     the one the previous micro-batch of this run wrote is then deleted, so storage stays
     at one copy however long the stream runs.
     """
@@ -192,12 +200,12 @@ def start_silver_upsert(
     versions = RunVersions(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_applied(spark, name):
-            return
-        upsert_later_files(spark, layers, batch)
-        repoint_with(spark, name, {LAST_BATCH: str(batch_id)})
-        props = table_properties(spark, name)
-        versions.replaced(name, props[DATA_PATH], props.get(DATA_TABLE))
+        applied, mark = _applied_batches(spark, name), f"{LAST_BATCH}.{_stream_id(spark, checkpoint)}"
+        if batch_id > int(applied.get(mark, "-1")):
+            upsert_later_files(spark, layers, batch)
+            repoint_with(spark, name, {**applied, mark: str(batch_id)})
+            props = table_properties(spark, name)
+            versions.replaced(name, props[DATA_PATH], props.get(DATA_TABLE))
         if after_batch is not None:
             after_batch(spark, layers, versions)
 

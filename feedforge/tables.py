@@ -15,6 +15,7 @@ the batch, never the stored rows, and writes the kept rows back bucket-aligned.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterator, Mapping
@@ -30,6 +31,9 @@ DATA_TABLE = "data_table"
 BUCKETS = "bucket_count"
 BUCKET_KEY = "bucket_key"
 _SOURCE_PROPS = (DATA_PATH, DATA_TABLE, BUCKETS, BUCKET_KEY)
+# Written into a version's folder once a name points at it, with its comment and properties.
+# Spark's readers skip files whose names start with an underscore.
+CURRENT = "_current.json"
 
 
 def qualified_name(*parts: str | None) -> str:
@@ -72,7 +76,7 @@ class Layers:
 
 def delete_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder through Hadoop's file system API, on whatever store holds it."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path = _path(spark, path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
@@ -96,10 +100,30 @@ class RunVersions:
 
 
 def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
-    """Create the flow's schema, with its location under the data folder, if absent."""
+    """Create the flow's schema, with its location under the data folder, if absent.
+
+    A session whose catalog doesn't know the schema yet, as when each stage runs in a process of
+    its own, also gets the tables that earlier runs stored in the data folder.
+    """
     namespace = qualified_name(layers.catalog, layers.schema)
+    if spark.catalog.databaseExists(namespace):
+        return
     location = f"{layers.root.rstrip('/')}/{layers.schema}.db"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
+    folder = _path(spark, f"{layers.root.rstrip('/')}/{layers.schema}")
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    marks = store.globStatus(_path(spark, f"{folder}/*/v*/{CURRENT}")) or []
+    latest = {}
+    for mark in sorted(str(m.getPath()) for m in marks):  # version folders sort by time
+        path = mark.rpartition("/")[0]
+        latest[path.split("/")[-2]] = path
+    for table, path in latest.items():
+        kept = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(store.open(_path(spark, f"{path}/{CURRENT}")), "UTF-8"))
+        point_table(spark, layers.name(table), path, kept["comment"], kept["properties"])
+
+
+def _path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -144,6 +168,11 @@ def point_table(
     clauses.append(f"TBLPROPERTIES ({pairs})")
     source = data_table or f"parquet.`{path}`"
     spark.sql(f"CREATE OR REPLACE VIEW {name} {' '.join(clauses)} AS SELECT * FROM {source}")
+    kept = {k: v for k, v in props.items() if k not in _SOURCE_PROPS}
+    mark = _path(spark, f"{path}/{CURRENT}")
+    out = mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True)
+    out.write(bytearray(json.dumps({"comment": comment, "properties": kept}).encode()))
+    out.close()
 
 
 def repoint_with(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
@@ -192,11 +221,11 @@ def bucket_aligned_reads(spark: SparkSession) -> Iterator[None]:
 
 
 def _write_version(
-    parts: list[DataFrame], path: str, version_table: str | None, bucketing: tuple[int, str] | None
+    parts: list[DataFrame], path: str, version_table: str | None, bucketing: tuple[int, str] | None, aligned: bool
 ) -> None:
-    """Write the parts of a new version; bucketed, the first part is assumed bucket-aligned
-    and each later part is repartitioned into the same buckets, so a version holds at most
-    one file per bucket per part.
+    """Write the parts of a new version. Bucketed, each part is repartitioned into the buckets,
+    except a first part that is ``aligned`` because it reads the stored ones, so a version holds
+    at most one file per bucket per part.
     """
     if bucketing is None:
         whole = parts[0]
@@ -208,7 +237,7 @@ def _write_version(
     spark = parts[0].sparkSession
     with bucket_aligned_reads(spark):
         for i, part in enumerate(parts):
-            if i:
+            if i or not aligned:
                 part = part.repartition(buckets, key)
             writer = part.write.mode("append" if i else "errorifexists").option("path", path)
             writer.bucketBy(buckets, key).sortBy(key).saveAsTable(version_table)
@@ -240,18 +269,24 @@ def replace_with_parts(
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
     versions: RunVersions | None = None,
+    keeps_stored: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace a table with the union of ``parts``, written as one new version.
 
     A table already stored bucketed keeps its bucket count and key, whatever the session,
-    so stored versions stay aligned with each other.
+    unless ``buckets`` gives a new count. ``keeps_stored`` says that the first part is the
+    stored table with some rows left out, which then needs no shuffle.
     """
     path = _new_version_dir(layers, table)
-    bucketing = stored_bucketing(spark, layers.name(table)) or layers.bucketing(table)
+    stored = stored_bucketing(spark, layers.name(table))
+    bucketing = stored or layers.bucketing(table)
+    if buckets is not None and bucketing is not None:
+        bucketing = (buckets, bucketing[1])
     if bucketing is not None and bucketing[1] not in parts[0].columns:
         bucketing = None
     version_table = _version_table(layers, table, path) if bucketing else None
-    _write_version(parts, path, version_table, bucketing)
+    _write_version(parts, path, version_table, bucketing, keeps_stored and bucketing == stored)
     name = layers.name(table)
     props = dict(properties or {})
     if bucketing:
@@ -262,6 +297,11 @@ def replace_with_parts(
     return spark.table(name)
 
 
+def change_buckets(spark: SparkSession, layers: Layers, table: str, buckets: int) -> DataFrame:
+    """Store a bucketed table anew with another number of buckets, as it grows."""
+    return replace_with_parts(spark, [spark.table(layers.name(table))], layers, table, buckets=buckets)
+
+
 def current_dir(spark: SparkSession, name: str) -> str:
     """The directory a stored table currently reads."""
     return table_properties(spark, name)[DATA_PATH]
@@ -343,8 +383,9 @@ def merge_upsert(
             check_unique_keys(staged, key)
         target = ensure_target(spark, staged, layers, table)
         kept = target.join(staged.select(key), on=key, how="left_anti")
-        parts = [kept, staged.select(*target.columns)]
-        return replace_with_parts(spark, parts, layers, table, versions=versions)
+        # Columns that only the target has, such as a stream's landing order, are NULL in new rows.
+        own = [staged[f.name] if f.name in staged.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema]
+        return replace_with_parts(spark, [kept, staged.select(*own)], layers, table, versions=versions, keeps_stored=True)
     finally:
         delete_dir(spark, staged_dir)
 

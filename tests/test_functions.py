@@ -122,3 +122,16 @@ def test_labels_and_status(session):
     assert one_column(session, labels, trim_label) == ["Nordics", "Nordics\t", "nordics", "", "", "Eye  Care"]
     statuses = [" PENDING ", "Cancelled", "COMPLETED", "on_hold", "", "ÉTAT"]
     assert one_column(session, statuses, normalize_status) == ["pending", "cancelled", "completed", "on_hold", "", "état"]
+
+
+def test_parsers_at_the_edges_of_their_shapes(spark):
+    from pyspark.sql import functions as F
+
+    from feedforge.functions import cast_amount, cast_int, utc_date
+
+    row = spark.range(1).select(
+        cast_int(F.lit("12.5\u0085")).alias("int"),
+        cast_amount(F.lit("1.00499999999999999999999")).alias("amount"),
+        utc_date(F.lit("2400-01-01T23:59:59.999999Z").cast("timestamp")).cast("string").alias("date"),
+    ).first()
+    assert tuple(row) == (None, 1.0, "2400-01-01")

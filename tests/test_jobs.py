@@ -153,6 +153,11 @@ def test_replay_resumes_at_first_unapplied_batch(spark, folder):
     assert bronze.select("source_file", "landed_at").distinct().count() == 1
     assert bronze.first().source_file == last.source_file
 
+    before = {t: spark_bag(spark.table(layers.name(t))) for t in layers.all_tables()}
+    tables.overwrite_table(spark, spark.table(layers.name(layers.gold_units)).limit(0), layers, layers.gold_units)
+    run_replay(spark, layers, feed, "feed")  # nothing is pending; Gold had not been finished
+    assert {t: spark_bag(spark.table(layers.name(t))) for t in layers.all_tables()} == before
+
 
 def test_full_refresh_tags_and_expectations(spark, folder):
     layers = fresh_layers(spark, "refresh")

@@ -171,3 +171,16 @@ def test_approximate_monitors(spark):
     med = {r.category: (r.median_amount, r.amount_rows) for r in summaries.approx_amount_median_by_category(amounts).collect()}
     assert abs(med["c"][0] - 501) <= 10 and med["c"][1] == 1001
     assert med["z"] == (None, 0)
+
+
+def test_money_totals_round_once_and_ignore_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from feedforge.operators.summaries import revenue_by_category
+
+    small = spark.createDataFrame([("a", 0.004)] * 3 + [("b", None), ("c", float("nan"))], "category string, amount double")
+    found = {r.category: r.total_revenue for r in revenue_by_category(small).collect()}
+    assert found["a"] == 0.01 and found["b"] is None and found["c"] != found["c"]
+    large = spark.range(200_000).select(F.lit("a").alias("category"), (F.col("id") * 12345.67 + 1e9 + 0.01).alias("amount"))
+    totals = {revenue_by_category(large.repartition(n)).first().total_revenue for n in (1, 3, 7)}
+    assert len(totals) == 1 and totals.pop() > 9e13

@@ -136,3 +136,21 @@ def test_bucket_count_stays_with_the_table(spark):
     tables.merge_upsert(spark, spark.createDataFrame([("b", 20)], "k string, v int"), later, "keyed", key="k")
     assert stored_bucketing(spark, first.name("keyed")) == (3, "k")
     assert sorted(tuple(r) for r in spark.table(first.name("keyed")).collect()) == [("a", 1), ("b", 20)]
+
+
+def test_first_bucketed_write_makes_one_file_per_bucket_and_the_count_can_change(spark):
+    import os
+
+    base = fresh_layers(spark, "buckets_changed")
+    layers = tables.Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=3, key="id")
+    tables.ensure_namespace(spark, layers)
+    tables.overwrite_table(spark, spark.range(0, 1000, 1, 16), layers, "keyed")
+
+    def files() -> int:
+        folder = tables.current_dir(spark, layers.name("keyed")).removeprefix("file:")
+        return sum(f.endswith(".parquet") for f in os.listdir(folder))
+
+    assert files() == 3
+    assert tables.change_buckets(spark, layers, "keyed", 5).count() == 1000
+    assert files() == 5 and tables.stored_bucketing(spark, layers.name("keyed")) == (5, "id")
+    assert tables.merge_upsert(spark, spark.range(990, 1010), layers, "keyed", key="id").count() == 1010
