@@ -37,18 +37,26 @@ def spelling_class(word: bytes) -> int:
 
 @dataclass
 class Vocabulary:
-    """Symbols are the frequent words, then the classes. ``words`` maps a word to (symbol, count)."""
+    """Symbols are the frequent words, then the classes. ``places`` says where to find a word's
+    symbol and count in ``symbols`` and ``counts``."""
 
-    words: dict[bytes, tuple[int, int]]
+    places: dict[bytes, int]
+    symbols: np.ndarray
+    counts: np.ndarray
     frequent: int
     symbol_counts: np.ndarray
     class_mass: np.ndarray
     tokens: int
     distinct: int
 
-    def symbols(self, words: list[bytes]) -> np.ndarray:
-        known, start = self.words, self.frequent
-        return np.array([known[w][0] if w in known else start + spelling_class(w) for w in words], np.int64)
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Place of each word, or -1; symbol of each word; and the words without a place."""
+        find = self.places.get
+        places = np.array([find(w, -1) for w in words])
+        symbols, rare = self.symbols[places], np.flatnonzero(places < 0)
+        missing = [words[i] for i in rare.tolist()]
+        symbols[rare] = [self.frequent + spelling_class(w) for w in missing]
+        return places, symbols, missing
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -82,10 +90,10 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
         per_class[r["kind"]] = r["n"], r["words"]
     for word, n in frequent.items():
         per_class[spelling_class(word)] -= (n, 1) if distinct else (0, 0)
-    words = {w: (i, n) for i, (w, n) in enumerate(frequent.items())}
-    words |= {w: (len(frequent) + spelling_class(w), r["n"]) for r in common[FREQUENT:] for w in [bytes(r["word"])]}
+    known = frequent | {bytes(r["word"]): r["n"] for r in common[FREQUENT:]}
+    symbols = [i if i < len(frequent) else len(frequent) + spelling_class(w) for i, w in enumerate(known)]
     return Vocabulary(
-        words, len(frequent), np.concatenate((list(frequent.values()), per_class[:, 0])),
+        {w: i for i, w in enumerate(known)}, np.array(symbols), np.array(list(known.values())), len(frequent), np.concatenate((list(frequent.values()), per_class[:, 0])),
         per_class[:, 0] + 0.5 * (per_class[:, 1] + 1), total, distinct,
     )
 
@@ -114,6 +122,11 @@ class LogBilinearModel:
         places = np.flatnonzero(line < len(self.noise))
         return line[places], line[places[:, None] - np.arange(1, CONTEXT + 1)]
 
+    def mixed(self, before: np.ndarray) -> np.ndarray:
+        """The weighted sum of the vectors of some contexts."""
+        vectors, weights = self.values[:2]
+        return sum((vectors * w)[place] for w, place in zip(weights, before.T))
+
     def train(self, texts: Iterator[np.ndarray], rate: float = 0.15) -> int:
         """One pass of noise-contrastive estimation over the texts; returns the symbols seen.
 
@@ -129,16 +142,16 @@ class LogBilinearModel:
 
         def step(right: np.ndarray, before: np.ndarray) -> None:
             vectors, weights, outputs, bias = self.values
-            seen_before = vectors[before]
-            mix = (seen_before * weights).sum(axis=1)
+            mix = self.mixed(before)
             drawn = rng.choice(len(self.noise), NOISE, p=self.noise)
             true = 1 / (1 + np.exp(np.clip((mix * outputs[right]).sum(axis=1) + bias[right] - offset[right], -30, 30)))
             false = -1 / (1 + np.exp(-np.clip(mix @ outputs[drawn].T + bias[drawn] - offset[drawn], -30, 30)))
             pull = true[:, None] * outputs[right] + false @ outputs[drawn]
             count = len(self.noise)
+            pulls = [summed(place, pull, count + 1) for place in before.T]  # on each symbol, by its distance
             slopes = [
-                summed(before.ravel(), (pull[:, None, :] * weights).reshape(-1, WIDTH), count + 1),
-                (pull[:, None, :] * seen_before).sum(axis=0),
+                sum(p * w for p, w in zip(pulls, weights)),
+                np.array([(p * vectors).sum(axis=0) for p in pulls]),
                 summed(right, true[:, None] * mix, count) + summed(drawn, false.T @ mix, count),
                 np.bincount(right, true, count) + np.bincount(drawn, false.sum(axis=0), count),
             ]
@@ -165,15 +178,22 @@ class LogBilinearModel:
 
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """Normalised log10 probability of every symbol of some texts, in a row."""
-        vectors, weights, outputs, bias = self.values
+        _, _, outputs, bias = self.values
+        layer, ones = np.ascontiguousarray(np.vstack((outputs.T, bias))), np.ones(len(bias), np.float32)
         right, before = self.contexts(texts)
         found = np.empty(len(right))
-        for at in range(0, len(right), 4 * BATCH):
-            part = slice(at, at + 4 * BATCH)
-            scores = (vectors[before[part]] * weights).sum(axis=1) @ outputs.T + bias
+        for at in range(0, len(right), 512):  # so few that their scores stay in the processor's cache
+            part = slice(at, at + 512)
+            mix = np.ones((len(right[part]), WIDTH + 1), np.float32)  # the last column adds the bias
+            mix[:, :WIDTH] = self.mixed(before[part])
+            scores = mix @ layer
             own = scores[np.arange(len(scores)), right[part]]
-            scores -= (top := scores.max(axis=1))[:, None]
-            found[part] = own - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+            with np.errstate(over="ignore", divide="ignore"):
+                total = np.log(np.exp(scores) @ ones)
+            if not np.isfinite(total).all():  # beyond what a float holds without moving the largest to 0
+                top = scores.max(axis=1)
+                total = top + np.log(np.exp(scores - top[:, None]) @ ones)
+            found[part] = own - total
         return found / np.log(10)
 
 
@@ -185,7 +205,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, words = shared.value
         local = LogBilinearModel(words.symbol_counts)
-        seen = local.train(words.symbols(tokens(t.as_py())) for batch in rows for t in batch["text"])
+        seen = local.train(words.look_up(tokens(t.as_py()))[1] for batch in rows for t in batch["text"])
         flat = local.flat().astype(float)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))], ["place", "total", "weight"])
 
@@ -216,22 +236,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, vocabulary = shared.value
-        known, start = vocabulary.words, vocabulary.frequent
+        start = vocabulary.frequent
         mass = np.concatenate((np.zeros(start), np.log10(vocabulary.class_mass)))
+        log_counts = np.append(np.log10(vocabulary.counts + 0.5), 0.0)  # the last for words to be looked up
         row_id = TaskContext.get().partitionId() << 40
         for batch in rows:
             for first in range(0, batch.num_rows, 64):
                 part = batch.slice(first, 64)
-                words = [tokens(t.as_py()) for t in part["text"]]
-                symbols = [vocabulary.symbols(w) for w in words]
-                chances = np.split(model.log_chances(symbols), np.cumsum([len(s) for s in symbols])[:-1])
+                found = [vocabulary.look_up(tokens(t.as_py())) for t in part["text"]]
+                chances = np.split(model.log_chances([f[1] for f in found]), np.cumsum([len(f[1]) for f in found])[:-1])
                 out = []
-                for doc_id, own, line, chance in zip(part["doc_id"].to_pylist(), words, symbols, chances):
-                    times = np.array([known[w][1] if w in known else 0.5 for w in own])  # 0.5: to be looked up, adds 0
-                    logs = np.log10(times + 0.5)
-                    rare = Counter(w for w in own if w not in known)
+                for doc_id, (places, line, missing), chance in zip(part["doc_id"].to_pylist(), found, chances):
+                    logs, rare = log_counts[places], Counter(missing)
+                    held = int((vocabulary.counts[places[places >= 0]] > 0).sum())
                     out.append((
-                        row_id, doc_id, len(own), int((times >= 1).sum()), logs.sum(),
+                        row_id, doc_id, len(line), held, logs.sum(),
                         chance.sum() + logs[line >= start].sum() - mass[line].sum(), list(rare), list(rare.values()),
                     ))
                     row_id += 1

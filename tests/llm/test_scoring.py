@@ -49,7 +49,7 @@ def test_probabilities_of_all_next_words_add_up(spark, monkeypatch):
     model = scoring.train_model(training, vocabulary)
     chances = [10 ** model.log_chances([np.array([0, s])])[1] for s in range(len(vocabulary.symbol_counts))]
     assert sum(chances) == pytest.approx(1, abs=1e-4)
-    rare = [(s, n) for w, (s, n) in vocabulary.words.items() if s >= vocabulary.frequent]
+    rare = [(s, n) for s, n in zip(vocabulary.symbols, vocabulary.counts) if s >= vocabulary.frequent]
     shares = Counter()
     for symbol, n in rare:
         shares[symbol] += (n + 0.5) / vocabulary.class_mass[symbol - vocabulary.frequent]
