@@ -74,7 +74,7 @@ def latest_first(priority: Sequence[str] = ()) -> list[Column]:
     return order
 
 
-def dedup_latest(df: DataFrame, key: str = KEY, priority: Sequence[str] = ()) -> DataFrame:
+def dedup_latest(df: DataFrame, key: str | list[str] = KEY, priority: Sequence[str] = ()) -> DataFrame:
     """Keep one whole row per exact key value: the latest event, unknown times last.
 
     Keys are compared as stored: no trimming or case folding. NULL keys form one group.

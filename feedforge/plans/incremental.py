@@ -9,6 +9,7 @@ table it wrote readable; running the same batch again repairs the rest.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from feedforge.schema import KEY, SILVER_SCHEMA
 from feedforge.sources.lineage import audit_columns
 from feedforge.sources.readers import read_raw
 from feedforge.tables import (
+    VERSIONS_BEFORE,
     Layers,
+    current_versions,
     ensure_namespace,
     ensure_target,
     merge_upsert,
@@ -39,11 +42,14 @@ def run_bronze_stage(
 ) -> DataFrame:
     """Replace Bronze with the batch plus ``_source_file`` and ``_ingested_at``.
 
-    The batch's columns are stored untouched. Returns Bronze as read back from storage.
+    The batch's columns are stored untouched. Bronze also notes the version that every table
+    has at this point, so that the run can be taken back. Returns Bronze as read back from
+    storage.
     """
     ensure_namespace(spark, layers)
     stamped = audit_columns(batch, source_path, run_time or run_started())
-    return overwrite_table(spark, stamped, layers, layers.bronze)
+    before = {VERSIONS_BEFORE: json.dumps(current_versions(spark, layers))}
+    return overwrite_table(spark, stamped, layers, layers.bronze, properties=before)
 
 
 def run_bronze_stage_from_files(

@@ -9,7 +9,7 @@ the session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions.parsing import (
@@ -21,9 +21,10 @@ from feedforge.functions.parsing import (
     utc_date,
 )
 from feedforge.functions.rules import error_reason as reason_of, missing_key, negative_amount
-from feedforge.operators import audits, cleanse, quality, summaries
+from feedforge.operators import audits, cleanse, customers, history, quality, summaries
 from feedforge.operators.clock import run_started
 from feedforge.plans.declarative import run_full_refresh
+from feedforge.plans.errors_log import rejects_so_far, run_load_with_history
 from feedforge.plans.incremental import (
     StopBeforeGold,
     run_gold_stage,
@@ -32,6 +33,7 @@ from feedforge.plans.incremental import (
     run_silver_stage,
 )
 from feedforge.plans.replay import run_replay
+from feedforge.plans.undo import undo_last_load as take_back
 from feedforge.schema import KEY, SILVER_COLUMNS
 from feedforge.sources.lineage import audit_columns as stamp_audit, bronze_rows
 from feedforge.tables import (
@@ -298,6 +300,22 @@ def stale_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.stale_overrides(batch, _prior(spark, tables_dir))
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version a transaction had in Silver over the landing history, and when it held."""
+    typed = cleanse.standardize_and_cast(quality.valid_rows(_feed(spark, tables_dir)))
+    return history.transaction_history(typed, _prior(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changing statuses of every transaction seen in several batches."""
+    return history.status_transitions(_feed(spark, tables_dir), _prior(spark, tables_dir))
+
+
+def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's share of the rows and revenue in stored Silver, largest revenue first."""
+    return customers.customer_concentration(_prior(spark, tables_dir))
+
+
 # --- stored tables -------------------------------------------------------------------------
 
 
@@ -366,6 +384,37 @@ def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert(spark, batch, layers, layers.silver, KEY)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that come back after their first month, over Silver with the feed merged in."""
+    return customers.customer_retention(merge_upsert(spark, tables_dir))
+
+
+def _landing_month() -> Column:
+    return F.trunc(utc_date(F.col("landed_at")), "month")
+
+
+def errors_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejects of all runs, after one run for each landing month and a repeat of the last."""
+    layers = fresh_layers(spark, "errors_history")
+    feed = _feed(spark, tables_dir)
+    months = sorted(r[0] for r in feed.select(_landing_month()).distinct().collect()) or [None]
+    for month in [*months, months[-1]]:
+        batch = feed.filter(_landing_month().eqNullSafe(F.lit(month)))
+        run_load_with_history(spark, layers, batch, str(month), table_path(tables_dir, FEED))
+    return rejects_so_far(spark, layers).select(*feed.columns, "error_reason", "quarantined_at")
+
+
+def undo_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after the load of the latest landing month was taken back."""
+    layers = _seeded(spark, "undo", tables_dir)
+    feed = _feed(spark, tables_dir)
+    latest = feed.agg(F.max(_landing_month())).first()[0]
+    for batch in (feed.filter(_landing_month() < F.lit(latest)), feed.filter(_landing_month() == F.lit(latest))):
+        run_incremental_load(spark, layers, batch, table_path(tables_dir, FEED))
+    take_back(spark, layers)
+    return spark.table(layers.name(layers.silver))
+
+
 def _loaded(spark: SparkSession, tables_dir: str, label: str, runs: int = 1) -> Layers:
     layers = _seeded(spark, label, tables_dir)
     feed = _feed(spark, tables_dir)

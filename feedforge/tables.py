@@ -34,6 +34,8 @@ _SOURCE_PROPS = (DATA_PATH, DATA_TABLE, BUCKETS, BUCKET_KEY)
 # Written into a version's folder once a name points at it, with its comment and properties.
 # Spark's readers skip files whose names start with an underscore.
 CURRENT = "_current.json"
+# Property of Bronze: the version that each table had before the run that wrote this Bronze.
+VERSIONS_BEFORE = "versions_before"
 
 
 def qualified_name(*parts: str | None) -> str:
@@ -114,12 +116,12 @@ def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
     store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     marks = store.globStatus(_path(spark, f"{folder}/*/v*/{CURRENT}")) or []
     latest = {}
-    for mark in sorted(str(m.getPath()) for m in marks):  # version folders sort by time
+    # The version that a name was pointed at last, which after an undo isn't the newest one.
+    for _, mark in sorted((m.getModificationTime(), str(m.getPath())) for m in marks):
         path = mark.rpartition("/")[0]
         latest[path.split("/")[-2]] = path
     for table, path in latest.items():
-        kept = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(store.open(_path(spark, f"{path}/{CURRENT}")), "UTF-8"))
-        point_table(spark, layers.name(table), path, kept["comment"], kept["properties"])
+        return_to_version(spark, layers.name(table), {DATA_PATH: path})
 
 
 def _path(spark: SparkSession, path: str):
@@ -175,6 +177,30 @@ def point_table(
     out.close()
 
 
+def current_versions(spark: SparkSession, layers: Layers) -> dict[str, dict[str, str]]:
+    """Where each existing table of the flow reads its rows now, for ``return_to_version``."""
+    found = {}
+    for table in layers.all_tables():
+        if table_exists(spark, layers.name(table)):
+            props = table_properties(spark, layers.name(table))
+            found[table] = {k: props[k] for k in _SOURCE_PROPS if k in props}
+    return found
+
+
+def return_to_version(spark: SparkSession, name: str, version: Mapping[str, str]) -> None:
+    """Point a name at a stored version again, with the comment and properties it had."""
+    path = version[DATA_PATH]
+    mark = _path(spark, f"{path}/{CURRENT}")
+    stream = mark.getFileSystem(spark._jsc.hadoopConfiguration()).open(mark)
+    kept = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    stream.close()
+    data_table = version.get(DATA_TABLE)
+    if data_table and not table_exists(spark, data_table):  # stored under another session's catalog
+        data_table = None
+    buckets = {k: version[k] for k in (BUCKETS, BUCKET_KEY) if data_table}
+    point_table(spark, name, path, kept["comment"], {**kept["properties"], **buckets}, data_table)
+
+
 def repoint_with(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
     """Recreate the view on the same stored data, adding or changing properties."""
     current = table_properties(spark, name)
