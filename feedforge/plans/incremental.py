@@ -18,7 +18,7 @@ from feedforge.operators.clock import run_started
 from feedforge.operators.cleanse import to_silver
 from feedforge.operators.quality import quarantine_rows, valid_rows
 from feedforge.operators.summaries import revenue_by_category, stack_gold, units_by_region
-from feedforge.schema import KEY, SILVER_SCHEMA
+from feedforge.schema import KEY, RAW_FIELDS, SILVER_SCHEMA
 from feedforge.sources.lineage import audit_columns
 from feedforge.sources.readers import read_raw
 from feedforge.tables import (
@@ -33,6 +33,24 @@ from feedforge.tables import (
 )
 
 
+LANDED = "landed_transactions"
+
+
+def run_setup_stage(spark: SparkSession, layers: Layers, raw: DataFrame) -> DataFrame:
+    """Create the schema when absent and land the raw input for the Bronze stage.
+
+    The input replaces what was landed before in one step, so a failed setup can be repeated.
+    """
+    ensure_namespace(spark, layers)
+    return overwrite_table(spark, raw.select(*RAW_FIELDS), layers, LANDED)
+
+
+def run_bronze_stage_from_landed(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Replace Bronze with the input that the setup stage landed."""
+    ensure_namespace(spark, layers)
+    return run_bronze_stage(spark, layers, spark.table(layers.name(LANDED)), layers.data_dir(LANDED))
+
+
 def run_bronze_stage(
     spark: SparkSession,
     layers: Layers,

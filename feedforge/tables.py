@@ -112,6 +112,11 @@ def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
         return
     location = f"{layers.root.rstrip('/')}/{layers.schema}.db"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
+    find_stored_tables(spark, layers)
+
+
+def find_stored_tables(spark: SparkSession, layers: Layers) -> None:
+    """Point the flow's names at what is stored in the data folder now, also by other processes."""
     folder = _path(spark, f"{layers.root.rstrip('/')}/{layers.schema}")
     store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     marks = store.globStatus(_path(spark, f"{folder}/*/v*/{CURRENT}")) or []

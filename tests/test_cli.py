@@ -50,3 +50,13 @@ def test_stages_run_as_separate_processes(spark):
         run = subprocess.run([sys.executable, "-m", "feedforge", stage, *common], cwd=work, env=env, capture_output=True, text=True, timeout=300)
         assert run.returncode == 0, run.stderr[-2000:]
     assert json.loads(run.stdout.splitlines()[-1]) == COUNTS
+
+
+def test_bronze_takes_what_setup_landed(spark):
+    folder, schema = landed(spark), f"cli_{uuid.uuid4().hex[:8]}"
+    common = ["--root", f"{folder}/wh", "--schema", schema]
+    for _ in range(2):  # a repeated setup lands the input once
+        main(["setup", *common, "--source", f"{folder}/landing"])
+    for stage in ("bronze", "silver"):
+        main([stage, *common])
+    assert main(["gold", *common]) == COUNTS
