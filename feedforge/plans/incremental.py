@@ -24,6 +24,7 @@ from feedforge.sources.readers import read_raw
 from feedforge.tables import (
     VERSIONS_BEFORE,
     Layers,
+    RunVersions,
     current_versions,
     ensure_namespace,
     ensure_target,
@@ -57,6 +58,7 @@ def run_bronze_stage(
     batch: DataFrame,
     source_path: str | None,
     run_time: datetime | None = None,
+    versions: RunVersions | None = None,
 ) -> DataFrame:
     """Replace Bronze with the batch plus ``_source_file`` and ``_ingested_at``.
 
@@ -67,7 +69,7 @@ def run_bronze_stage(
     ensure_namespace(spark, layers)
     stamped = audit_columns(batch, source_path, run_time or run_started())
     before = {VERSIONS_BEFORE: json.dumps(current_versions(spark, layers))}
-    return overwrite_table(spark, stamped, layers, layers.bronze, properties=before)
+    return overwrite_table(spark, stamped, layers, layers.bronze, properties=before, versions=versions)
 
 
 def run_bronze_stage_from_files(
@@ -83,7 +85,7 @@ def run_bronze_stage_from_files(
 
 
 def run_silver_stage(
-    spark: SparkSession, layers: Layers, run_time: datetime | None = None
+    spark: SparkSession, layers: Layers, run_time: datetime | None = None, versions: RunVersions | None = None
 ) -> DataFrame:
     """Gate stored Bronze into Errors and upsert its typed, deduplicated valid rows.
 
@@ -92,19 +94,19 @@ def run_silver_stage(
     run_time = run_time or run_started()
     ensure_namespace(spark, layers)
     bronze = spark.table(layers.name(layers.bronze))
-    overwrite_table(spark, quarantine_rows(bronze, run_time), layers, layers.errors)
-    ensure_target(spark, spark.createDataFrame([], SILVER_SCHEMA), layers, layers.silver)
+    overwrite_table(spark, quarantine_rows(bronze, run_time), layers, layers.errors, versions=versions)
+    ensure_target(spark, spark.createDataFrame([], SILVER_SCHEMA), layers, layers.silver, versions)
     batch = to_silver(valid_rows(bronze), run_time)
     # The batch is one row per valid id by construction, so the key check is not needed.
-    return merge_upsert(spark, batch, layers, layers.silver, KEY, check_keys=False)
+    return merge_upsert(spark, batch, layers, layers.silver, KEY, check_keys=False, versions=versions)
 
 
-def run_gold_stage(spark: SparkSession, layers: Layers) -> DataFrame:
+def run_gold_stage(spark: SparkSession, layers: Layers, versions: RunVersions | None = None) -> DataFrame:
     """Rebuild both Gold summaries from all of stored Silver; return them stacked."""
     ensure_namespace(spark, layers)
     silver = spark.table(layers.name(layers.silver))
-    revenue = overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue)
-    units = overwrite_table(spark, units_by_region(silver), layers, layers.gold_units)
+    revenue = overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue, versions=versions)
+    units = overwrite_table(spark, units_by_region(silver), layers, layers.gold_units, versions=versions)
     return stack_gold(revenue, units)
 
 
@@ -133,19 +135,21 @@ def run_incremental_load(
     source_path: str | None = None,
     run_time: datetime | None = None,
     stop_before_gold: bool = False,
+    versions: RunVersions | None = None,
 ) -> dict[str, int]:
     """One incremental run over a batch of raw records; returns the five row counts.
 
     Creates the schema and an empty Silver when absent, replaces Bronze and Errors, upserts
     Silver and rebuilds both Gold tables from all of Silver. Rejected rows never fail the
     run. ``stop_before_gold`` ends the run after the upsert by raising ``StopBeforeGold``.
+    ``versions`` notes the table versions that the run writes.
     """
     run_time = run_time or run_started()
-    run_bronze_stage(spark, layers, batch, source_path, run_time)
-    run_silver_stage(spark, layers, run_time)
+    run_bronze_stage(spark, layers, batch, source_path, run_time, versions)
+    run_silver_stage(spark, layers, run_time, versions)
     if stop_before_gold:
         raise StopBeforeGold("run stopped after the Silver upsert")
-    run_gold_stage(spark, layers)
+    run_gold_stage(spark, layers, versions)
     return run_metrics(spark, layers).first().asDict()
 
 

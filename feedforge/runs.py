@@ -38,6 +38,7 @@ from feedforge.schema import KEY, SILVER_COLUMNS
 from feedforge.sources.lineage import audit_columns as stamp_audit, bronze_rows
 from feedforge.tables import (
     Layers,
+    LoadVersions,
     append_table,
     ensure_namespace,
     ensure_target as ensure_table,
@@ -45,6 +46,7 @@ from feedforge.tables import (
     merge_upsert as upsert,
     overwrite_table as replace_table,
     qualified_name,
+    stored_versions,
 )
 from feedforge.workspace import fresh_layers
 
@@ -404,6 +406,18 @@ def errors_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects_so_far(spark, layers).select(*feed.columns, "error_reason", "quarantined_at")
 
 
+def remove_old_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored versions of each table after a load per landing month and a clean-up."""
+    layers = fresh_layers(spark, "remove_old_versions")
+    feed, versions = _feed(spark, tables_dir), LoadVersions(spark)
+    for month in sorted(r[0] for r in feed.select(_landing_month()).distinct().collect()) or [None]:
+        batch = feed.filter(_landing_month().eqNullSafe(F.lit(month)))
+        run_incremental_load(spark, layers, batch, table_path(tables_dir, FEED), versions=versions)
+        versions.end_load()
+    versions.clean_up(keep=2)
+    return stored_versions(spark, layers)
+
+
 def undo_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver after the load of the latest landing month was taken back."""
     layers = _seeded(spark, "undo", tables_dir)

@@ -101,6 +101,53 @@ class RunVersions:
             delete_dir(self.spark, old_path)
 
 
+class LoadVersions(RunVersions):
+    """Table versions that a series of loads in this run wrote, kept until ``clean_up``."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark)
+        self.written: dict[str, dict[str, str | None]] = {}
+        self.finished: dict[str, list[str]] = {}
+
+    def replaced(self, name: str, path: str, data_table: str | None = None) -> None:
+        self.written.setdefault(name, {})[path] = data_table
+
+    def end_load(self) -> None:
+        """Take each table's content now as the version that this load leaves."""
+        for name, paths in self.written.items():
+            self.finished.setdefault(name, []).append(list(paths)[-1])
+
+    def clean_up(self, keep: int = 2) -> None:
+        """Delete all that these loads wrote but each table's current and ``keep`` latest versions.
+
+        Only outdated versions are touched, so the tables stay readable meanwhile, and the latest
+        ``keep - 1`` loads can still be taken back. A second clean-up finds nothing to delete.
+        """
+        if keep < 1:
+            raise ValueError("keep must be 1 or more")
+        for name, paths in self.written.items():
+            kept = {*self.finished.get(name, [])[-keep:], list(paths)[-1]}
+            for path in [p for p in paths if p not in kept]:
+                data_table = paths.pop(path)
+                if data_table:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {data_table}")
+                delete_dir(self.spark, path)
+
+
+def stored_versions(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Per table and version in the data folder: table_name, version_age (0: newest) and row_count."""
+    found = spark.createDataFrame([], "table_name string, version_age int, row_count long")
+    for table in layers.all_tables():
+        marks = _path(spark, f"{layers.data_dir(table)}/v*/{CURRENT}")
+        listed = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        paths = sorted((str(m.getPath().getParent()) for m in listed), reverse=True)  # names begin with the time
+        for age, path in enumerate(paths):
+            # Counting reads no column; naming one spares a look into the files for their schema.
+            rows = spark.read.schema(f"{layers.key} string").parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+            found = found.union(rows.select(F.lit(table), F.lit(age), "row_count"))
+    return found
+
+
 def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
     """Create the flow's schema, with its location under the data folder, if absent.
 
@@ -356,12 +403,14 @@ def append_table(spark: SparkSession, df: DataFrame, layers: Layers, table: str)
     return spark.table(name)
 
 
-def ensure_target(spark: SparkSession, like: DataFrame, layers: Layers, table: str) -> DataFrame:
+def ensure_target(
+    spark: SparkSession, like: DataFrame, layers: Layers, table: str, versions: RunVersions | None = None
+) -> DataFrame:
     """Create the schema, and an empty table shaped like ``like``, only when absent."""
     ensure_namespace(spark, layers)
     name = layers.name(table)
     if not table_exists(spark, name):
-        overwrite_table(spark, like.limit(0), layers, table)
+        overwrite_table(spark, like.limit(0), layers, table, versions=versions)
     return spark.table(name)
 
 
@@ -412,7 +461,7 @@ def merge_upsert(
         staged = spark.read.parquet(staged_dir)
         if check_keys:
             check_unique_keys(staged, key)
-        target = ensure_target(spark, staged, layers, table)
+        target = ensure_target(spark, staged, layers, table, versions)
         kept = target.join(staged.select(key), on=key, how="left_anti")
         # Columns that only the target has, such as a stream's landing order, are NULL in new rows.
         own = [staged[f.name] if f.name in staged.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema]

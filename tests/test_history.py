@@ -15,7 +15,7 @@ from feedforge.operators.quality import valid_rows
 from feedforge.plans.errors_log import rejects_so_far, run_load_with_history
 from feedforge.plans.undo import undo_last_load
 from feedforge.schema import SILVER_SCHEMA
-from feedforge.tables import ensure_namespace, overwrite_table
+from feedforge.tables import LoadVersions, ensure_namespace, overwrite_table, stored_versions
 from feedforge.workspace import fresh_layers
 from tests.conftest import scale_dir
 from tests.rows import spark_bag
@@ -153,3 +153,26 @@ def test_undo_returns_all_tables_and_the_load_can_run_again(spark):
     assert spark.table(layers.name(layers.bronze)).count() == 0
     with pytest.raises(ValueError):
         undo_last_load(spark, layers)
+
+
+def test_clean_up_keeps_the_latest_versions(spark):
+    from feedforge.plans.incremental import run_incremental_load
+
+    layers, versions = fresh_layers(spark, "clean_up"), LoadVersions(spark)
+
+    def kept(table):
+        return [r.row_count for r in stored_versions(spark, layers).filter(F.col("table_name") == table).orderBy("version_age").collect()]
+
+    for day in (1, 2, 3):
+        rows = [(f"{day}-{n}", "2026-07-02", "5", "x", f"f{day}", day) for n in range(day)]
+        run_incremental_load(spark, layers, feed_rows(spark, rows), "landed", versions=versions)
+        versions.end_load()
+        if day == 1:
+            versions.clean_up(keep=2)
+            assert [kept(t) for t in layers.all_tables()] == [[1], [0], [1], [1], [1]]
+    for _ in range(2):  # the second finds nothing to delete
+        versions.clean_up(keep=2)
+        assert [kept(t) for t in layers.all_tables()] == [[3, 2], [0, 0], [6, 3], [1, 1], [1, 1]]
+    assert spark.table(layers.name(layers.silver)).count() == 6
+    undo_last_load(spark, layers)
+    assert spark.table(layers.name(layers.silver)).count() == 3
