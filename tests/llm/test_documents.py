@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from feedforge.llm import exact, language, mixing, packing, simhash
 from feedforge.llm.components import connected_components
 from feedforge.llm.staging import without_ids
+from feedforge.llm.tokens import TextEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "river stone cloud amber quiet lantern meadow copper willow harbor signal ribbon".split()
@@ -164,6 +165,15 @@ def test_mix_repeats_rows_to_their_target(spark):
 # --- packing --------------------------------------------------------------------------------
 
 
+def test_ids_around_every_kind_of_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    plain, encoder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), TextEncoder(folder)
+    blanks = "\t\n\v\f\r\x1c\x1f\x85\u00a0\u2003\u2028\u200b\u3000"
+    texts = [pattern.replace("_", blank) for blank in blanks for pattern in ("a _ _ b", "a _b", "a_ b c", " _", "a b _", "_ _a ", "a b_c d")]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_packed_pieces_restore_every_document(docs):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
