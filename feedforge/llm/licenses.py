@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -52,13 +53,54 @@ def shingles(text: str) -> np.ndarray:
     return total[: len(total) if size else 0]
 
 
+class Template:
+    """A notice's shingles in the order of their hashes, with their places in the notice."""
+
+    def __init__(self, name: str, text: str):
+        own = shingles(text)
+        self.name, self.places = name, np.argsort(own, kind="stable")
+        self.shingles = own[self.places]
+
+    def copies(self, part: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """First and last shingle of each copy in a stretch of text, and how many of the notice's it holds.
+
+        Every match says where the notice would start. Those of one copy agree but for words put in
+        or left out. Copies with few such words are taken first, then those stretched to up to
+        twice the length.
+        """
+        size = len(self.shingles)
+        low, high = (np.searchsorted(self.shingles, part, side) for side in ("left", "right"))
+        times = high - low
+        at = np.repeat(np.arange(len(part)), times)
+        places = self.places[np.arange(len(at)) + np.repeat(low - np.cumsum(times) + times, times)]
+        order = np.argsort(at - places, kind="stable")
+        at, places = at[order], places[order]
+        for slack in (size // 4, size):
+            tried = np.zeros(len(at), bool)
+            while len(at) >= CONTAINED * size:
+                starts = at - places
+                held = np.where(tried, 0, np.searchsorted(starts, starts + slack, "right") - np.arange(len(at)))
+                best = int(held.argmax())
+                if held[best] < CONTAINED * size:
+                    break
+                own = slice(best, best + int(held[best]))
+                share = len(np.unique(places[own]))
+                if share < CONTAINED * size:
+                    tried[own] = True
+                    continue
+                first, last = int(at[own].min()), int(at[own].max())
+                yield first, last, share
+                left = (at < first) | (at > last)
+                at, places, tried = at[left], places[left], tried[left]
+
+
 class NoticeIndex:
     """Templates by length class and MinHash value."""
 
     def __init__(self, notices: Mapping[str, list[str]]):
-        self.templates = [(name, np.unique(shingles(text))) for name, texts in notices.items() for text in texts]
+        self.templates = [Template(name, text) for name, texts in notices.items() for text in texts]
         self.tables: dict[int, dict[tuple[int, int], list[int]]] = {}
-        for i, (_, own) in enumerate(self.templates):
+        for i, own in enumerate(t.shingles for t in self.templates):
             span = 1 << (int(len(own) * 1.25) - 1).bit_length()  # inserted words may stretch a notice
             for band in range(BANDS):
                 self.tables.setdefault(span, {}).setdefault((band, int((own * SALTS[band]).min())), []).append(i)
@@ -74,9 +116,11 @@ class NoticeIndex:
         """
         found = set()
         for band in range(BANDS):
-            salted = own * SALTS[band]
-            for span, table in self.tables.items():
-                least = np.minimum.reduceat(salted, np.arange(0, len(own), span)) if span > 1 else salted.copy()
+            lowest, width = own * SALTS[band], 1
+            for span, table in sorted(self.tables.items()):
+                if span > width:  # from the shorter spans that it is made of
+                    lowest, width = np.minimum.reduceat(lowest, np.arange(0, len(lowest), span // width)), span
+                least = lowest.copy()
                 least[:-1] = np.minimum(least[:-1], least[1:])
                 for w in np.flatnonzero(self.marks[span][band][least >> np.uint64(48)]).tolist():
                     found.update((w * span, (w + 2) * span, t) for t in table.get((band, int(least[w])), ()))
@@ -85,29 +129,29 @@ class NoticeIndex:
     def search(self, texts: list[str | None]) -> list[tuple[int, str, int, int, float]]:
         """Verified notices: text number, identifier, first and last shingle, and containment.
 
-        Of matches that overlap, the fullest counts: a window may cut a notice short.
+        Of matches that overlap, the one with the most shingles counts: a window may cut a notice
+        short, and notices may share most of their words or be part of a longer one.
         """
         each = [shingles(text or "") for text in texts]
         ends = np.cumsum([0, *map(len, each)])
         own = np.concatenate([np.empty(0, np.uint64), *each])
         found = set()
         for low, high, t in self.candidates(own) if len(own) else ():
-            name, template = self.templates[t]
-            hits = np.flatnonzero(np.isin(own[low:high], template)) + low
-            texts_of = np.searchsorted(ends, hits, "right") - 1  # a window may reach into the next text
-            for i in np.unique(texts_of).tolist():
-                inside = hits[texts_of == i]
-                share = len(np.unique(own[inside])) / len(template)
-                if share >= CONTAINED:
-                    found.add((i, int(inside[0] - ends[i]), int(inside[-1] - ends[i]), share, name))
-        kept: list[tuple[int, str, int, int, float]] = []
-        for i, first, last, share, name in sorted(found):
-            match = (i, name, first, last, share)
-            if not kept or kept[-1][0] != i or kept[-1][3] < first:
-                kept.append(match)
-            elif (share, last - first) > (kept[-1][4], kept[-1][3] - kept[-1][2]):
-                kept[-1] = match
-        return kept
+            template = self.templates[t]
+            hits = np.flatnonzero(np.isin(own[low:high], template.shingles)) + low
+            texts_of, held = np.unique(np.searchsorted(ends, hits, "right") - 1, return_counts=True)  # a window may reach into the next text
+            for i in texts_of[held >= CONTAINED * len(np.unique(template.shingles))].tolist():
+                start = max(low, int(ends[i]))
+                for first, last, count in template.copies(own[start : min(high, int(ends[i + 1]))]):
+                    shift = start - int(ends[i])
+                    found.add((i, -count, -count / len(template.shingles), first + shift, last + shift, template.name))
+        kept: list[tuple[int, int, int, str, float]] = []
+        for i, _, share, first, last, name in sorted(found):
+            at = bisect(kept, (i, first))
+            before, after = kept[at - 1 : at] if at else [], kept[at : at + 1]
+            if not any(k[0] == i and k[1] <= last and k[2] >= first for k in before + after):
+                kept.insert(at, (i, first, last, name, -share))
+        return [(i, name, first, last, share) for i, first, last, name, share in kept]
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -> DataFrame:

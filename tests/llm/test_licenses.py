@@ -23,6 +23,17 @@ def test_notices_are_found_where_they_were_put(spark):
     assert all(r["containment"] >= 0.8 and r["last_word"] >= r["first_word"] for r in found)
 
 
+def test_notices_that_follow_each_other_directly():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    gpl2, gpl3, mit, short = (licenses.NOTICES[n][i] for n, i in (("GPL-2.0", 0), ("GPL-3.0", 0), ("MIT", 2), ("CC-BY-4.0", 0)))
+    stretched = mit.replace("obtaining", "obtaining (by whatever way they may come across it on their travels)")
+    found = index.search([f"{gpl2} {gpl3} {gpl2}", f"{mit} {mit}", f"{mit} {short} {mit}", f"{short} {stretched}"])
+    assert [hit[:3] for hit in found] == [
+        (0, "GPL-2.0", 0), (0, "GPL-3.0", 12), (0, "GPL-2.0", 24), (1, "MIT", 0), (1, "MIT", len(mit.split())),
+        (2, "MIT", 0), (2, "CC-BY-4.0", len(mit.split())), (2, "MIT", len(mit.split()) + 6), (3, "CC-BY-4.0", 0), (3, "MIT", 6),
+    ]
+
+
 def test_changed_notice_counts_while_most_shingles_stay():
     text = licenses.NOTICES["BSD"][0]
     index = licenses.NoticeIndex(licenses.NOTICES)
