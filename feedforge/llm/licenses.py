@@ -5,13 +5,18 @@ from __future__ import annotations
 import zlib
 from bisect import bisect
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Common notices by SPDX identifier. Letter case and punctuation don't matter.
+GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Common notices and file headers by SPDX identifier. Letter case and punctuation don't matter.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -19,17 +24,34 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        GNU_HEADER.format("program", "General Public License", "2"),
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation.",
+    ],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", GNU_HEADER.format("program", "General Public License", "3")],
+    "AGPL-3.0": [GNU_HEADER.format("program", "Affero General Public License", "3")],
+    "LGPL-2.1": [GNU_HEADER.format("library", "Lesser General Public License", "2.1")],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", GNU_HEADER.format("program", "Lesser General Public License", "3")],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "CC0-1.0": [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide. This software is distributed without any warranty.",
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
 }
+for full_text in sorted(files("feedforge.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):  # licences in full
+    NOTICES.setdefault(full_text.name.removesuffix(".txt"), []).append(full_text.read_text("utf-8"))
 #: Words per shingle, and the share of a notice's shingles that a window must contain.
 SHINGLE, CONTAINED = 5, 0.8
 #: MinHash values per window, each a band of its own. A window is at most five times as long as the
@@ -60,6 +82,8 @@ class Template:
         own = shingles(text)
         self.name, self.places = name, np.argsort(own, kind="stable")
         self.shingles = own[self.places]
+        _, same, times = np.unique(own, return_inverse=True, return_counts=True)
+        self.once = times[same] == 1  # by place
 
     def copies(self, part: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """First and last shingle of each copy in a stretch of text, and how many of the notice's it holds.
@@ -88,9 +112,14 @@ class Template:
                 if share < CONTAINED * size:
                     tried[own] = True
                     continue
-                first, last = int(at[own].min()), int(at[own].max())
+                _, line, length = np.unique(starts[own], return_inverse=True, return_counts=True)
+                sure = at[own][(length[line] > 4) | self.once[places[own]]]  # a phrase that recurs in the notice may stand before it by chance
+                if not len(sure):
+                    sure = at[own]
+                first, last = int(sure.min()), int(sure.max())
                 yield first, last, share
                 left = (at < first) | (at > last)
+                left[own] = False
                 at, places, tried = at[left], places[left], tried[left]
 
 

@@ -34,6 +34,24 @@ def test_notices_that_follow_each_other_directly():
     ]
 
 
+def test_file_headers_and_full_texts():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    header = """# Foo is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {}General Public License as published by
+        # the Free Software Foundation, either version 3 of the License, or
+        # (at your option) any later version."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
+        PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
+        OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+        CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+    texts = [header.format(""), header.format("Lesser "), header.format("Affero "), isc]
+    full = ["GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "CC0-1.0"]
+    found = index.search(texts + [licenses.NOTICES[name][-1] for name in full])
+    assert [hit[:2] for hit in found] == list(enumerate(["GPL-3.0", "LGPL-3.0", "AGPL-3.0", "ISC", *full]))
+
+
 def test_changed_notice_counts_while_most_shingles_stay():
     text = licenses.NOTICES["BSD"][0]
     index = licenses.NoticeIndex(licenses.NOTICES)
