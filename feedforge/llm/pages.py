@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from feedforge.llm.labelled_pages import PAGES
 
-#: Comments, elements whose text is never shown as prose, tags, and stretches of text.
+#: Comments, drawings without content, elements whose text is never shown as prose, tags, and stretches
+#: of text. A slash that ends an unquoted attribute belongs to its value and doesn't close the tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>]++(?!>)))*+(?<=/)>"
     r"|<(script|style|title|textarea|template|noscript|select|svg|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)"

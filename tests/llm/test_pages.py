@@ -19,6 +19,8 @@ CASES = {
     "<div class='ad'>Buy two</div><article><p>One<br>two</p><script>if (a < b) {}</script><style>p{}</style></article>": "One two",
     "<main><p>An open door</p></main><div class=\"comments\"><p>First!<p>Second, and a longer comment<p>Third</div>": "An open door",
     "<article><p>3 < 4 and 5 > 4</p><!-- hidden > words --><p title='a > b'>end</p></article>": "3 < 4 and 5 > 4 end",
+    "<nav><svg viewBox='0 0 9 9' title=\"a > b\" /></nav><article><p>After an icon<svg/> comes text</p></article>": "After an icon comes text",
+    "<article><p>Before<svg width=9/><text>drawn words</text></svg> and after</p></article>": "Before and after",
     "<article><p>" + "word " * 50_000 + "</p></article>": ("word " * 50_000).strip(),
 }
 
@@ -39,7 +41,7 @@ def test_main_text_of_every_row(spark):
         assert found[i]["text"] == expected and found[i]["n_chars"] == len(expected), page
 
 
-@pytest.mark.parametrize("piece", ["<", "<a '", "<p ", "<!--", "<b>", "</b>", "<script>", "&"])
+@pytest.mark.parametrize("piece", ["<", "<a '", "<p ", "<!--", "<b>", "</b>", "<script>", "&", "<svg '", "<svg a=", "<svg/>"])
 def test_broken_markup_is_read_in_linear_time(piece):
     pages.main_text(piece * 20_000, pages.learnt_weights())
 
