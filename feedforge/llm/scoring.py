@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from feedforge.llm.staging import staged
 
-#: Words that the model predicts one by one, and classes by spelling for all others.
+#: Words that the model predicts in one step, and the least number of classes by spelling for all others.
 FREQUENT, CLASSES = 512, 64
+#: The model learns each word that occurs at least sqrt(tokens) / LEARNT times, so their number grows with the texts.
+LEARNT = 100
 #: Words looked up in every task are those that make up at least one in LOOKED_UP tokens.
 LOOKED_UP = 300_000
 #: Preceding words that a prediction sees, length of word vectors, positions per step, noise words.
@@ -30,21 +32,25 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def spelling_class(word: bytes) -> int:
-    """The class of a rare word, from its last three bytes."""
-    return zlib.crc32(word[-3:]) % CLASSES
+def spelling_class(word: bytes, classes: int) -> int:
+    """The class of a word, from its last three bytes."""
+    return zlib.crc32(word[-3:]) % classes
 
 
 @dataclass
 class Vocabulary:
-    """Symbols are the frequent words, then the classes. ``places`` says where to find a word's
-    symbol and count in ``symbols`` and ``counts``."""
+    """Symbols are the ``frequent`` words that the model learns, then the rest of each class.
+
+    ``heads`` has what is predicted first for each symbol: itself, or its class. ``places`` says
+    where to find a word's symbol and count in ``symbols`` and ``counts``.
+    """
 
     places: dict[bytes, int]
     symbols: np.ndarray
     counts: np.ndarray
     frequent: int
     symbol_counts: np.ndarray
+    heads: np.ndarray
     class_mass: np.ndarray
     tokens: int
     distinct: int
@@ -55,7 +61,7 @@ class Vocabulary:
         places = np.array([find(w, -1) for w in words])
         symbols, rare = self.symbols[places], np.flatnonzero(places < 0)
         missing = [words[i] for i in rare.tolist()]
-        symbols[rare] = [self.frequent + spelling_class(w) for w in missing]
+        symbols[rare] = [self.frequent + spelling_class(w, len(self.class_mass)) for w in missing]
         return places, symbols, missing
 
 
@@ -81,84 +87,119 @@ def count_words(docs: DataFrame) -> DataFrame:
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """The bounded part of the word counts that every task needs."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.filter((F.col("n") * LOOKED_UP >= total) | (F.col("word") == F.lit(END))).collect()  # at most LOOKED_UP + 1
+    least = total**0.5 / LEARNT
+    common = counts.filter((F.col("n") * LOOKED_UP >= total) | (F.col("n") >= least) | (F.col("word") == F.lit(END))).collect()  # at most LOOKED_UP + LEARNT * sqrt(total) + 1
     common.sort(key=lambda r: (r["word"] != END, -r["n"], r["word"]))
-    frequent = {bytes(r["word"]): r["n"] for r in common[:FREQUENT]} or {END: 0}
-    kind = F.crc32(F.expr("substring(word, greatest(length(word) - 2, 1), 3)")) % CLASSES
-    per_class = np.zeros((CLASSES, 2))
+    learnt = max(FREQUENT, sum(r["n"] >= least for r in common))
+    frequent = {bytes(r["word"]): r["n"] for r in common[:learnt]} or {END: 0}
+    classes = max(CLASSES, int(len(frequent) ** 0.5))  # about as many as words in each
+    kind = F.crc32(F.expr("substring(word, greatest(length(word) - 2, 1), 3)")) % classes
+    per_class = np.zeros((classes, 2))
     for r in counts.groupBy(kind.alias("kind")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         per_class[r["kind"]] = r["n"], r["words"]
     for word, n in frequent.items():
-        per_class[spelling_class(word)] -= (n, 1) if distinct else (0, 0)
-    known = frequent | {bytes(r["word"]): r["n"] for r in common[FREQUENT:]}
-    symbols = [i if i < len(frequent) else len(frequent) + spelling_class(w) for i, w in enumerate(known)]
+        per_class[spelling_class(word, classes)] -= (n, 1) if distinct else (0, 0)
+    known = frequent | {bytes(r["word"]): r["n"] for r in common[learnt:]}
+    symbols = [i if i < len(frequent) else len(frequent) + spelling_class(w, classes) for i, w in enumerate(known)]
+    single = min(FREQUENT, len(frequent))
+    heads = [i if i < single else single + spelling_class(w, classes) for i, w in enumerate(frequent)]
     return Vocabulary(
         {w: i for i, w in enumerate(known)}, np.array(symbols), np.array(list(known.values())), len(frequent), np.concatenate((list(frequent.values()), per_class[:, 0])),
-        per_class[:, 0] + 0.5 * (per_class[:, 1] + 1), total, distinct,
+        np.concatenate((heads, single + np.arange(classes))), per_class[:, 0] + 0.5 * (per_class[:, 1] + 1), total, distinct,
     )
 
 
 class LogBilinearModel:
-    """Predicts a symbol from the weighted sum of the vectors of the symbols before it."""
-
-    def __init__(self, symbol_counts: np.ndarray):
-        size, rng = len(symbol_counts), np.random.default_rng(5)
-        self.noise = (symbol_counts + 0.5) / (symbol_counts + 0.5).sum()
-        self.sizes = [(size + 1, WIDTH), (CONTEXT, WIDTH), (size, WIDTH), (size,)]  # the extra symbol fills empty context
-        self.values = [rng.normal(0, 0.3, self.sizes[0]), np.full(self.sizes[1], 0.5), rng.normal(0, 0.1, self.sizes[2]), np.log(self.noise)]
-        self.values = [v.astype(np.float32) for v in self.values]
+    """Predicts a symbol from the weighted sum of the vectors of the symbols before it.
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([v.ravel() for v in self.values])
+    A frequent word is predicted in one step. Any other symbol takes two: its class, then the symbol
+    among those of the class, so that a normalised probability needs few of the symbols' scores.
+    """
 
-    def load(self, flat: np.ndarray) -> None:
-        parts = np.split(flat.astype(np.float32), np.cumsum([np.prod(s) for s in self.sizes])[:-1])
-        self.values = [p.reshape(s) for p, s in zip(parts, self.sizes)]
+    def __init__(self, vocabulary: Vocabulary):
+        counts, self.heads = vocabulary.symbol_counts + 0.5, vocabulary.heads
+        self.size, first = len(counts), int(self.heads[-1]) + 1
+        self.single = first - len(vocabulary.class_mass)
+        shares = [np.bincount(self.heads, counts, first), counts[self.single :]]
+        self.noise = [s / s.sum() for s in shares]
+        inner = self.heads[self.single :] - self.single
+        self.members = np.argsort(inner, kind="stable")  # class by class
+        self.bounds = np.searchsorted(inner[self.members], np.arange(len(vocabulary.class_mass) + 1))
+        self.rank = np.empty(len(inner), int)
+        self.rank[self.members] = np.arange(len(inner)) - self.bounds[inner[self.members]]
+        rng = np.random.default_rng(5)
+        vectors = rng.normal(0, 0.3, (self.size + 1, WIDTH))  # the extra symbol fills empty context
+        vectors[self.single : vocabulary.frequent] = 0  # rarer words count as context once something is learnt of them
+        outputs = [np.column_stack((rng.normal(0, 0.1, (len(n), WIDTH)), np.log(n))) for n in self.noise]  # the last column is added to each score
+        self.values = [v.astype(np.float32) for v in (vectors, np.full((CONTEXT, WIDTH), 0.5), *outputs)]
+
+    def rows(self) -> np.ndarray:
+        """All parameters, in rows of one length."""
+        return np.vstack([np.pad(v, ((0, 0), (0, WIDTH + 1 - v.shape[1]))) for v in self.values])
+
+    def load(self, rows: np.ndarray) -> None:
+        parts = np.split(rows.astype(np.float32), np.cumsum([len(v) for v in self.values])[:-1])
+        self.values = [np.ascontiguousarray(p[:, : v.shape[1]]) for p, v in zip(parts, self.values)]
 
     def contexts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """All symbols of some texts in a row, and the CONTEXT symbols before each in its own text."""
-        blank = np.full(CONTEXT, len(self.noise))
+        blank = np.full(CONTEXT, self.size)
         line = np.concatenate([x for text in texts for x in (blank, text)])
-        places = np.flatnonzero(line < len(self.noise))
+        places = np.flatnonzero(line < self.size)
         return line[places], line[places[:, None] - np.arange(1, CONTEXT + 1)]
 
     def mixed(self, before: np.ndarray) -> np.ndarray:
-        """The weighted sum of the vectors of some contexts."""
+        """The weighted sum of the vectors of some contexts, and a last column of ones."""
         vectors, weights = self.values[:2]
-        return sum((vectors * w)[place] for w, place in zip(weights, before.T))
+        mix = np.ones((len(before), WIDTH + 1), np.float32)
+        mix[:, :WIDTH] = sum(vectors[place] * w for w, place in zip(weights, before.T))
+        return mix
 
     def train(self, texts: Iterator[np.ndarray], rate: float = 0.15) -> int:
         """One pass of noise-contrastive estimation over the texts; returns the symbols seen.
 
-        Each step tells the true symbols of BATCH positions from NOISE symbols drawn by frequency.
+        Each step tells the true symbols of BATCH positions from NOISE symbols drawn by frequency,
+        once among frequent words and classes, and once among the symbols of all classes.
         """
         rng, seen, held, size = np.random.default_rng(6), 0, [], 0
         squares = [np.full_like(v, 1e-2) for v in self.values]
-        offset = np.log(NOISE * self.noise).astype(np.float32)
-
-        def summed(at: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
-            flat = (at[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-            return np.bincount(flat, rows.ravel(), length * WIDTH).reshape(length, WIDTH)
+        offsets = [np.log(NOISE * n).astype(np.float32) for n in self.noise]
+        sums = [np.cumsum(n) for n in self.noise]
+        marks = np.empty(self.size + 1, int)
+
+        def add(which: int, at: np.ndarray, slopes: np.ndarray, count: int) -> None:
+            """Move the rows ``at`` of a table, which may recur, along the slopes."""
+            value, square, width = self.values[which], squares[which], slopes.shape[1]
+            marks[at] = np.arange(len(at))
+            own = marks[at]
+            met = own == np.arange(len(at))
+            line, rows = (np.cumsum(met) - 1)[own], at[met]
+            slope = np.bincount((line[:, None] * width + np.arange(width)).ravel(), slopes.ravel(), len(rows) * width).reshape(-1, width)
+            slope = (slope / count**0.5).astype(np.float32)
+            square[rows] = total = square[rows] + slope**2
+            value[rows] += rate * slope / np.sqrt(total)
+
+        def contrast(level: int, mix: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The pull on each mix, and the rows of the level's outputs to move with their slopes."""
+            outputs, offset = self.values[2 + level], offsets[level]
+            drawn = np.minimum(np.searchsorted(sums[level], rng.random(NOISE), "right"), len(offset) - 1)
+            own, noise = outputs[right], outputs[drawn]
+            true = 1 / (1 + np.exp(np.clip((mix * own).sum(axis=1) - offset[right], -30, 30)))
+            false = -1 / (1 + np.exp(-np.clip(mix @ noise.T - offset[drawn], -30, 30)))
+            return (true[:, None] * own + false @ noise)[:, :WIDTH], np.concatenate((right, drawn)), np.vstack((true[:, None] * mix, false.T @ mix))
 
         def step(right: np.ndarray, before: np.ndarray) -> None:
-            vectors, weights, outputs, bias = self.values
-            mix = self.mixed(before)
-            drawn = rng.choice(len(self.noise), NOISE, p=self.noise)
-            true = 1 / (1 + np.exp(np.clip((mix * outputs[right]).sum(axis=1) + bias[right] - offset[right], -30, 30)))
-            false = -1 / (1 + np.exp(-np.clip(mix @ outputs[drawn].T + bias[drawn] - offset[drawn], -30, 30)))
-            pull = true[:, None] * outputs[right] + false @ outputs[drawn]
-            count = len(self.noise)
-            pulls = [summed(place, pull, count + 1) for place in before.T]  # on each symbol, by its distance
-            slopes = [
-                sum(p * w for p, w in zip(pulls, weights)),
-                np.array([(p * vectors).sum(axis=0) for p in pulls]),
-                summed(right, true[:, None] * mix, count) + summed(drawn, false.T @ mix, count),
-                np.bincount(right, true, count) + np.bincount(drawn, false.sum(axis=0), count),
-            ]
-            for value, square, slope in zip(self.values, squares, slopes):
-                slope = (slope / len(right) ** 0.5).astype(np.float32)
-                square += slope**2
-                value += rate * slope / np.sqrt(square)
+            vectors, weights = self.values[:2]
+            mix, deep = self.mixed(before), np.flatnonzero(right >= self.single)
+            pull, *first = contrast(0, mix, self.heads[right])
+            more, *second = contrast(1, mix[deep], right[deep] - self.single)
+            pull[deep] += more
+            slopes = np.vstack([pull * w for w in weights])
+            turns = np.array([(pull * vectors[place]).sum(axis=0) for place in before.T])
+            add(0, before.T.ravel(), slopes, len(right))
+            add(1, np.arange(CONTEXT), turns, len(right))
+            add(2, *first, len(right))
+            add(3, *second, len(right))
 
         def steps() -> None:
             right, before = self.contexts(held)
@@ -178,42 +219,79 @@ class LogBilinearModel:
 
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """Normalised log10 probability of every symbol of some texts, in a row."""
-        _, _, outputs, bias = self.values
-        layer, ones = np.ascontiguousarray(np.vstack((outputs.T, bias))), np.ones(len(bias), np.float32)
+        _, _, outputs, inner = self.values
+        layer, ones = np.ascontiguousarray(outputs.T), np.ones(len(outputs), np.float32)
         right, before = self.contexts(texts)
+        heads, mixes = self.heads[right], np.empty((len(right), WIDTH + 1), np.float32)
         found = np.empty(len(right))
         for at in range(0, len(right), 512):  # so few that their scores stay in the processor's cache
             part = slice(at, at + 512)
-            mix = np.ones((len(right[part]), WIDTH + 1), np.float32)  # the last column adds the bias
-            mix[:, :WIDTH] = self.mixed(before[part])
+            mixes[part] = mix = self.mixed(before[part])
             scores = mix @ layer
-            own = scores[np.arange(len(scores)), right[part]]
+            own = scores[np.arange(len(scores)), heads[part]]
             with np.errstate(over="ignore", divide="ignore"):
                 total = np.log(np.exp(scores) @ ones)
             if not np.isfinite(total).all():  # beyond what a float holds without moving the largest to 0
                 top = scores.max(axis=1)
                 total = top + np.log(np.exp(scores - top[:, None]) @ ones)
             found[part] = own - total
+        deep = np.flatnonzero(right >= self.single)
+        deep = deep[np.argsort(heads[deep], kind="stable")]
+        edges = np.searchsorted(heads[deep], self.single + np.arange(len(self.bounds)))
+        for kind in np.flatnonzero(np.diff(edges)).tolist():
+            layer = inner[self.members[self.bounds[kind] : self.bounds[kind + 1]]].T
+            for at in range(edges[kind], edges[kind + 1], 2048):
+                part = deep[at : min(at + 2048, edges[kind + 1])]
+                scores = mixes[part] @ layer
+                scores -= scores.max(axis=1, keepdims=True)
+                own = scores[np.arange(len(part)), self.rank[right[part] - self.single]]
+                found[part] += own - np.log(np.exp(scores).sum(axis=1))
         return found / np.log(10)
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
-    """Train on every text: a model per partition from one start, averaged by the tokens seen."""
-    model = LogBilinearModel(vocabulary.symbol_counts)
-    shared = docs.sparkSession.sparkContext.broadcast((model, vocabulary))
+    """Train on every text: a model per partition from one start. Each row of parameters is averaged
+    over the partitions that changed it, by the tokens seen."""
+    model = LogBilinearModel(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    block = 256  # rows that travel together
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, words = shared.value
-        local = LogBilinearModel(words.symbol_counts)
+        words = shared.value
+        local = LogBilinearModel(words)
+        start = local.rows()
         seen = local.train(words.look_up(tokens(t.as_py()))[1] for batch in rows for t in batch["text"])
-        flat = local.flat().astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))], ["place", "total", "weight"])
-
-    parts = docs.select("text").mapInArrow(batches, "place long, total double, weight double")
-    mean = parts.groupBy("place").agg((F.sum("total") / F.nullif(F.sum("weight"), F.lit(0.0))).alias("mean"))
-    found = {r["place"]: r["mean"] for r in mean.collect() if r["mean"] is not None}  # one row per parameter
-    if found:
-        model.load(np.array([found[i] for i in range(len(found))]))
+        end = local.rows()
+        changed = np.flatnonzero((start != end).any(axis=1))
+        for part in np.split(changed, np.flatnonzero(np.diff(changed // block)) + 1):
+            if len(part):
+                yield packed(int(part[0]) // block, part, end[part], float(seen))
+
+    def packed(at: int, places: np.ndarray, values: np.ndarray, weight: float) -> pa.RecordBatch:
+        columns = [pa.array([at]), pa.array([places.astype("<i8").tobytes()]), pa.array([values.astype("<f4").tobytes()]), pa.array([weight])]
+        return pa.RecordBatch.from_arrays(columns, ["block", "places", "rows", "weight"])
+
+    def unpacked(places: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(places, "<i8"), np.frombuffer(values, "<f4").reshape(-1, WIDTH + 1)
+
+    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, places, values, weight in zip(*(c.to_pylist() for c in batch.columns)):
+                places, values = unpacked(places, values)
+                total = sums.setdefault(at, np.zeros((block, WIDTH + 2)))
+                total[places - at * block] += np.column_stack((values * weight, np.full(len(values), weight)))
+        for at, total in sums.items():
+            own = np.flatnonzero(total[:, -1])
+            yield packed(at, own + at * block, total[own, :-1] / total[own, -1:], 1.0)
+
+    schema = "block long, places binary, rows binary, weight double"
+    means = docs.select("text").mapInArrow(batches, schema).repartition("block").mapInArrow(averaged, schema)
+    rows = model.rows()
+    for r in means.select("places", "rows").collect():  # as large as the model
+        places, values = unpacked(r["places"], r["rows"])
+        rows[places] = values
+    model.load(rows)
     return model
 
 
@@ -221,9 +299,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): how likely the text is after learning from ``training``.
 
     Columns: doc_id, n_tokens, n_known (tokens that occur in the training texts), train_tokens,
-    base_score (log10 probability by word frequency alone) and score (by the model). A rare word's
-    probability is that of its spelling class times its share of the class, so the probabilities
-    of all words, with one share for unseen ones, add up to 1. Null texts hold only the end.
+    base_score (log10 probability by word frequency alone) and score (by the model). A word too
+    rare to be learnt has the probability of the rest of its spelling class times its share of it, so the
+    probabilities of all words, with one share for unseen ones, add up to 1. Null texts hold only the end.
 
     Frequent words are looked up in a table of bounded size. Rare ones are joined with the counts
     of all words, summed per text. Repeated rows are scored one by one; without training texts

@@ -57,6 +57,16 @@ def test_probabilities_of_all_next_words_add_up(spark, monkeypatch):
         assert share + 0.5 / vocabulary.class_mass[symbol - vocabulary.frequent] == pytest.approx(1)
 
 
+def test_words_of_one_class_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FREQUENT", 1)
+    rng = random.Random(4)
+    styles = [[f"{side}{i}ing" for i in range(30)] for side in ("north", "south")]  # made-up words with one ending
+    rows = [(i, " ".join(rng.choices(styles[i % 2], k=40))) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    found = scoring.score_texts(docs.filter("doc_id % 5 = 1"), docs.filter("doc_id % 5 <> 1")).collect()
+    assert sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found) > 0.2
+
+
 def test_no_training_texts_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
