@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import exact, language, licenses, mixing, packing, pages, repeats, scoring, simhash, vectors
+from feedforge.llm import (
+    codes,
+    exact,
+    language,
+    licenses,
+    mixing,
+    packing,
+    pages,
+    piecewise,
+    repeats,
+    scoring,
+    simhash,
+    vectors,
+    whitening,
+)
+from feedforge.llm.staging import staged
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +88,23 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents")
     scores = scoring.score_texts(docs, docs.filter(fold() != 1))
     return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector's short code, with its error, that of all vectors of its label, and the codebooks' hash."""
+    coded, books = codes.compress_vectors(load(spark, tables_dir, "embeddings"))
+    coded = staged(coded, "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(v) for v in books.ravel()).encode()).hexdigest()
+    together = coded.join(staged(errors, "label-errors"), F.col("label").eqNullSafe(F.col("of")))
+    return together.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's piecewise fingerprint, and how alike it is to an edited copy's and to the next document's."""
+    return piecewise.edited_likeness(load(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector along the 16 main directions, each scaled to variance one."""
+    return whitening.whiten(load(spark, tables_dir, "embeddings"))
