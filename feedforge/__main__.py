@@ -2,14 +2,16 @@
 
     python -m feedforge incremental --root s3://bucket/warehouse --schema sales \
         --source s3://bucket/landing/2026/05/08/ --format json
-    python -m feedforge setup|bronze|silver|gold|refresh|replay ...
+    python -m feedforge setup|bronze|silver|gold|refresh|replay|clean ...
 
 ``setup`` creates the schema and lands the raw input, which ``bronze`` then takes when it is given
 no ``--source``. ``bronze``, ``silver`` and ``gold`` are the three stages of the incremental flow, each
 reading only the stored layer before it; ``incremental`` runs all three; ``refresh``
 rebuilds every table from the given files alone; ``replay`` applies landed files in
 landing order (the source must carry ``source_file`` and ``landed_at``, as a Parquet
-landing table does). The run's row counts are printed as one JSON line.
+landing table does); ``clean`` drops all but each table's two latest states. Stages started as
+separate processes share the tables through the session's catalog, which must then be a lasting
+one, such as a Hive metastore. The run's row counts are printed as one JSON line.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ from feedforge.plans.incremental import (
 )
 from feedforge.plans.replay import run_replay
 from feedforge.sources.readers import read_raw
-from feedforge.tables import Layers
+from feedforge.tables import Layers, keep_latest
 
-JOBS = ("incremental", "setup", "bronze", "silver", "gold", "refresh", "replay")
+JOBS = ("incremental", "setup", "bronze", "silver", "gold", "refresh", "replay", "clean")
 
 
 def main(argv: list[str] | None = None) -> dict:
@@ -71,7 +73,11 @@ def main(argv: list[str] | None = None) -> dict:
         run_gold_stage(spark, layers)
         result = run_metrics(spark, layers).first().asDict()
     elif args.job == "refresh":
-        result = run_full_refresh(spark, layers, read_raw(spark, args.source, args.format))
+        result = run_full_refresh(spark, layers, read_raw(spark, args.source, args.format, multi_line_csv=True))
+    elif args.job == "clean":
+        for table in layers.all_tables():
+            keep_latest(spark, layers, table)
+        result = {}
     else:
         feed = spark.read.format(args.format).load(args.source)
         result = run_replay(spark, layers, feed, args.source)

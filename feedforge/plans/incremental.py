@@ -9,7 +9,6 @@ table it wrote readable; running the same batch again repairs the rest.
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +17,13 @@ from feedforge.operators.clock import run_started
 from feedforge.operators.cleanse import to_silver
 from feedforge.operators.quality import quarantine_rows, valid_rows
 from feedforge.operators.summaries import revenue_by_category, stack_gold, units_by_region
-from feedforge.schema import KEY, RAW_FIELDS, SILVER_SCHEMA
+from feedforge.schema import KEY, RAW_FIELDS
 from feedforge.sources.lineage import audit_columns
 from feedforge.sources.readers import read_raw
-from feedforge.tables import (
-    VERSIONS_BEFORE,
-    Layers,
-    RunVersions,
-    current_versions,
-    ensure_namespace,
-    ensure_target,
-    merge_upsert,
-    overwrite_table,
-    row_counts,
-)
+from feedforge.tables import Layers, ensure_namespace, keep_latest, loads, merge_upsert, overwrite_table, row_counts, stored
 
+#: Upserts that Silver holds side by side before they are written together.
+MOST_LOADS = 20
 
 LANDED = "landed_transactions"
 
@@ -58,18 +49,13 @@ def run_bronze_stage(
     batch: DataFrame,
     source_path: str | None,
     run_time: datetime | None = None,
-    versions: RunVersions | None = None,
 ) -> DataFrame:
     """Replace Bronze with the batch plus ``_source_file`` and ``_ingested_at``.
 
-    The batch's columns are stored untouched. Bronze also notes the version that every table
-    has at this point, so that the run can be taken back. Returns Bronze as read back from
-    storage.
+    The batch's columns are stored untouched. Returns Bronze as read back from storage.
     """
     ensure_namespace(spark, layers)
-    stamped = audit_columns(batch, source_path, run_time or run_started())
-    before = {VERSIONS_BEFORE: json.dumps(current_versions(spark, layers))}
-    return overwrite_table(spark, stamped, layers, layers.bronze, properties=before, versions=versions)
+    return overwrite_table(spark, audit_columns(batch, source_path, run_time or run_started()), layers, layers.bronze)
 
 
 def run_bronze_stage_from_files(
@@ -84,29 +70,30 @@ def run_bronze_stage_from_files(
     return run_bronze_stage(spark, layers, batch, source_path, run_time)
 
 
-def run_silver_stage(
-    spark: SparkSession, layers: Layers, run_time: datetime | None = None, versions: RunVersions | None = None
-) -> DataFrame:
+def run_silver_stage(spark: SparkSession, layers: Layers, run_time: datetime | None = None) -> DataFrame:
     """Gate stored Bronze into Errors and upsert its typed, deduplicated valid rows.
 
-    Returns Silver after the upsert. Bronze and Gold are not touched.
+    Returns Silver after the upsert. Bronze and Gold are not touched. Only the batch is written to
+    Silver; after ``MOST_LOADS`` upserts, all but the latest are written together.
     """
     run_time = run_time or run_started()
     ensure_namespace(spark, layers)
     bronze = spark.table(layers.name(layers.bronze))
-    overwrite_table(spark, quarantine_rows(bronze, run_time), layers, layers.errors, versions=versions)
-    ensure_target(spark, spark.createDataFrame([], SILVER_SCHEMA), layers, layers.silver, versions)
+    overwrite_table(spark, quarantine_rows(bronze, run_time), layers, layers.errors)
     batch = to_silver(valid_rows(bronze), run_time)
     # The batch is one row per valid id by construction, so the key check is not needed.
-    return merge_upsert(spark, batch, layers, layers.silver, KEY, check_keys=False, versions=versions)
+    merge_upsert(spark, batch, layers, layers.silver, KEY, check_keys=False)
+    if len(loads(spark, stored(spark, layers.name(layers.silver)))) > MOST_LOADS:
+        keep_latest(spark, layers, layers.silver)
+    return spark.table(layers.name(layers.silver))
 
 
-def run_gold_stage(spark: SparkSession, layers: Layers, versions: RunVersions | None = None) -> DataFrame:
+def run_gold_stage(spark: SparkSession, layers: Layers) -> DataFrame:
     """Rebuild both Gold summaries from all of stored Silver; return them stacked."""
     ensure_namespace(spark, layers)
     silver = spark.table(layers.name(layers.silver))
-    revenue = overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue, versions=versions)
-    units = overwrite_table(spark, units_by_region(silver), layers, layers.gold_units, versions=versions)
+    revenue = overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue)
+    units = overwrite_table(spark, units_by_region(silver), layers, layers.gold_units)
     return stack_gold(revenue, units)
 
 
@@ -135,21 +122,19 @@ def run_incremental_load(
     source_path: str | None = None,
     run_time: datetime | None = None,
     stop_before_gold: bool = False,
-    versions: RunVersions | None = None,
 ) -> dict[str, int]:
     """One incremental run over a batch of raw records; returns the five row counts.
 
-    Creates the schema and an empty Silver when absent, replaces Bronze and Errors, upserts
+    Creates the schema and Silver when absent, replaces Bronze and Errors, upserts
     Silver and rebuilds both Gold tables from all of Silver. Rejected rows never fail the
     run. ``stop_before_gold`` ends the run after the upsert by raising ``StopBeforeGold``.
-    ``versions`` notes the table versions that the run writes.
     """
     run_time = run_time or run_started()
-    run_bronze_stage(spark, layers, batch, source_path, run_time, versions)
-    run_silver_stage(spark, layers, run_time, versions)
+    run_bronze_stage(spark, layers, batch, source_path, run_time)
+    run_silver_stage(spark, layers, run_time)
     if stop_before_gold:
         raise StopBeforeGold("run stopped after the Silver upsert")
-    run_gold_stage(spark, layers, versions)
+    run_gold_stage(spark, layers)
     return run_metrics(spark, layers).first().asDict()
 
 

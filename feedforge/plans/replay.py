@@ -1,6 +1,6 @@
 """Replay of the landing history: each landed file is one incremental batch, in landing order.
 
-Applying batches one by one would rewrite Silver once per file. Because the last batch
+Applying batches one by one would take one upsert per file. Because the last batch
 always wins, the same end state comes from one pass over all pending batches: per id,
 the winner is the newest event among its valid rows in the last batch that holds any,
 which is ``dedup_latest`` with the batch's landing order ranked before the event time.
@@ -22,12 +22,11 @@ from feedforge.operators.cleanse import dedup_latest, project_silver, standardiz
 from feedforge.operators.quality import valid_rows
 from feedforge.plans.incremental import run_bronze_stage, run_gold_stage, run_metrics
 from feedforge.operators.quality import quarantine_rows
-from feedforge.schema import KEY, SILVER_SCHEMA
+from feedforge.schema import KEY
 from feedforge.tables import (
     Layers,
     append_table,
     ensure_namespace,
-    ensure_target,
     merge_upsert,
     overwrite_table,
     table_exists,
@@ -68,14 +67,13 @@ def run_replay(
 ) -> dict[str, int]:
     """Apply every pending batch of ``feed`` in landing order on top of stored Silver.
 
-    Creates the schema and an empty Silver first when absent. Afterwards Bronze and Errors
+    Creates the schema and Silver when absent. Afterwards Bronze and Errors
     hold the last batch only, Silver holds every id's winner from the last batch with a
     valid row for it, Gold reflects the final Silver, and the ledger lists every batch.
     With no batch pending, only Gold is rebuilt. Returns the five row counts.
     """
     run_time = run_time or run_started()
     ensure_namespace(spark, layers)
-    ensure_target(spark, spark.createDataFrame([], SILVER_SCHEMA), layers, layers.silver)
     pending = pending_rows(spark, layers, feed, batch_columns)
     if table_exists(spark, layers.name(layers.errors)) and pending.isEmpty():
         run_gold_stage(spark, layers)  # the run before may have stopped just short of it

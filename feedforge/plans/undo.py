@@ -1,26 +1,15 @@
-"""Taking back a bad load: all five tables return to the versions it replaced.
+"""Taking back a bad load: all five tables return to their rows before it.
 
-Every run starts by replacing Bronze, and notes there which version each table had until
-then. Going back only repoints the tables to those versions, so no data is copied or lost, and
-the load can be run again. Each Bronze version keeps its own note, so the loads before can be
-taken back one after another.
+Every run starts by replacing Bronze, so whatever any table was loaded with since then belongs to
+the latest run and is dropped. The loads before can be taken back one after another, as far as the
+tables keep them, and the batch can be loaded again.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import SparkSession
 
-from feedforge.tables import (
-    VERSIONS_BEFORE,
-    Layers,
-    ensure_namespace,
-    overwrite_table,
-    return_to_version,
-    table_exists,
-    table_properties,
-)
+from feedforge.tables import Layers, stored, take_back_loads
 
 
 def undo_last_load(spark: SparkSession, layers: Layers) -> None:
@@ -29,15 +18,10 @@ def undo_last_load(spark: SparkSession, layers: Layers) -> None:
     A table that the run created is left empty. A run that failed half-way and was started again
     counts as two. Raises ``ValueError`` when there is no load to take back.
     """
-    ensure_namespace(spark, layers)
-    bronze = layers.name(layers.bronze)
-    noted = table_properties(spark, bronze).get(VERSIONS_BEFORE) if table_exists(spark, bronze) else None
-    if noted is None:
+    bronze = stored(spark, layers.name(layers.bronze))
+    if bronze is None or not bronze.load:
         raise ValueError(f"{layers.schema} holds no load to take back")
-    versions = json.loads(noted)
-    # Bronze goes last: until then its note stays, so an interrupted undo can be repeated.
+    # Bronze goes last: until then it tells where the run began, so an interrupted undo can be repeated.
     for table in reversed(layers.all_tables()):
-        if table in versions:
-            return_to_version(spark, layers.name(table), versions[table])
-        elif table_exists(spark, layers.name(table)):
-            overwrite_table(spark, spark.table(layers.name(table)).limit(0), layers, table)
+        if stored(spark, layers.name(table)) is not None:
+            take_back_loads(spark, layers, table, bronze.load)

@@ -24,12 +24,15 @@ from feedforge.functions.rules import error_reason as reason_of, missing_key, ne
 from feedforge.operators import audits, cleanse, customers, history, quality, summaries
 from feedforge.operators.clock import run_started
 from feedforge.plans.declarative import run_full_refresh
+from feedforge.plans.erasure import erase_customers as erase
 from feedforge.plans.errors_log import rejects_so_far, run_load_with_history
 from feedforge.plans.incremental import (
     StopBeforeGold,
+    run_bronze_stage_from_landed,
     run_gold_stage,
     run_incremental_load,
     run_metrics as stored_run_metrics,
+    run_setup_stage,
     run_silver_stage,
 )
 from feedforge.plans.replay import run_replay
@@ -38,15 +41,17 @@ from feedforge.schema import KEY, SILVER_COLUMNS
 from feedforge.sources.lineage import audit_columns as stamp_audit, bronze_rows
 from feedforge.tables import (
     Layers,
-    LoadVersions,
     append_table,
     ensure_namespace,
     ensure_target as ensure_table,
+    keep_latest,
+    loads,
     materialize_table as store_with_tags,
     merge_upsert as upsert,
     overwrite_table as replace_table,
     qualified_name,
-    stored_versions,
+    stored,
+    table_at,
 )
 from feedforge.workspace import fresh_layers
 
@@ -407,15 +412,19 @@ def errors_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_old_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored versions of each table after a load per landing month and a clean-up."""
+    """What is left of each table's past states after a load per landing month and a clean-up."""
     layers = fresh_layers(spark, "remove_old_versions")
-    feed, versions = _feed(spark, tables_dir), LoadVersions(spark)
+    feed = _feed(spark, tables_dir)
     for month in sorted(r[0] for r in feed.select(_landing_month()).distinct().collect()) or [None]:
         batch = feed.filter(_landing_month().eqNullSafe(F.lit(month)))
-        run_incremental_load(spark, layers, batch, table_path(tables_dir, FEED), versions=versions)
-        versions.end_load()
-    versions.clean_up(keep=2)
-    return stored_versions(spark, layers)
+        run_incremental_load(spark, layers, batch, table_path(tables_dir, FEED))
+    found = spark.createDataFrame([], "table_name string, version_age int, row_count long")
+    for table in layers.all_tables():
+        keep_latest(spark, layers, table, keep=2)
+        for age, load in enumerate(reversed(loads(spark, stored(spark, layers.name(table))))):
+            rows = table_at(spark, layers, table, load).agg(F.count(F.lit(1)))
+            found = found.union(rows.select(F.lit(table), F.lit(age), "*"))
+    return found
 
 
 def undo_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,6 +492,22 @@ def gold_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def erase_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after one incremental run and the erasure of every twentieth account stored before it."""
+    layers = _loaded(spark, tables_dir, "erase")
+    accounts = _prior(spark, tables_dir).select("customer_id").filter("customer_id % 20 = 0")
+    return erase(spark, layers, accounts)
+
+
+def scheduled_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after setup, Bronze, Silver and Gold ran as four jobs that share only stored tables."""
+    layers = _seeded(spark, "scheduled", tables_dir)
+    run_setup_stage(spark, layers, _feed(spark, tables_dir))
+    for stage in (run_bronze_stage_from_landed, run_silver_stage, run_gold_stage):
+        stage(spark, layers)
+    return spark.table(layers.name(layers.silver))
+
+
 def stage_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Silver stage alone, from the feed stored as Bronze and stored Silver."""
     layers = _seeded(spark, "stage_silver", tables_dir)

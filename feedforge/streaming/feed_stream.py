@@ -2,18 +2,17 @@
 
 * Bronze and Errors are appended through Spark's Parquet file sink. Its commit log in the
   checkpoint makes every micro-batch land exactly once, across stops and restarts.
-* Silver is upserted per micro-batch with ``foreachBatch``. A row carries the landing
-  order of the file it came from, and an incoming row replaces the stored one only when
-  its file landed later, or is the same file with a newer or equal event. So the end
-  state is that of applying the files in landing order, however files are grouped into
-  micro-batches or in whatever order they arrive. A micro-batch that the same stream has
-  applied already is skipped; a stream with a new checkpoint is another stream.
+* Silver is upserted per micro-batch with ``foreachBatch``, which writes only the micro-batch. A row
+  carries the landing order of the file it came from, and of the rows of an id the one from the
+  latest file counts, then the one with the newest event. So the end state is that of applying the
+  files in landing order, however files are grouped into micro-batches or in whatever order they
+  arrive. Of rows that rank equal, the first written one stays, so a micro-batch that is applied
+  twice changes nothing.
 * Gold is rebuilt from Silver after each Silver upsert.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedforge.operators.cleanse import dedup_latest, standardize_and_cast
 from feedforge.operators.quality import quarantine_rows, valid_rows
-from feedforge.operators.summaries import revenue_by_category, units_by_region
+from feedforge.plans.incremental import MOST_LOADS, run_gold_stage
 from feedforge.schema import KEY, RAW_SCHEMA, SILVER_COLUMNS
-from feedforge.tables import (
-    DATA_PATH,
-    DATA_TABLE,
-    Layers,
-    RunVersions,
-    delete_dir,
-    replace_with_parts,
-    repoint_with,
-    staging_dir,
-    ensure_namespace,
-    overwrite_table,
-    point_table,
-    table_properties,
-)
+from feedforge.tables import LOAD, Layers, ensure_namespace, keep_latest, loads, merge_upsert, overwrite_table, stored
 
 # Landed feed records: the raw text fields plus the file each came from and its landing time.
 FEED_SCHEMA = T.StructType(
@@ -51,8 +37,10 @@ FEED_SCHEMA = T.StructType(
 
 BATCH_LANDED = "_batch_landed_at"
 BATCH_FILE = "_batch_source_file"
-LAST_BATCH = "last_stream_batch"
-_EARLIEST = "1970-01-01 00:00:00"
+#: What decides between the stored rows of one id.
+LATER_FILE_FIRST = (
+    f"{BATCH_LANDED} DESC NULLS LAST, {BATCH_FILE} DESC NULLS LAST, event_timestamp DESC NULLS LAST, {LOAD}"
+)
 
 
 def read_feed_stream(
@@ -105,80 +93,26 @@ def start_quarantine_append(stream: DataFrame, path: str, checkpoint: str) -> St
     return _run(writer.start(path))
 
 
-def _with_batch_order(df: DataFrame) -> DataFrame:
-    """Non-NULL landing-order columns; rows without a landing time rank before all files."""
-    return df.withColumn(
-        BATCH_LANDED, F.coalesce(F.col(BATCH_LANDED), F.lit(_EARLIEST).cast("timestamp"))
-    ).withColumn(BATCH_FILE, F.coalesce(F.col(BATCH_FILE), F.lit("")))
-
-
 def seed_stream_silver(spark: SparkSession, layers: Layers, silver: DataFrame) -> DataFrame:
     """Store ``silver`` as the streamed Silver, ranked before every landed file."""
     ensure_namespace(spark, layers)
     seeded = silver.select(*SILVER_COLUMNS).withColumn(
         BATCH_LANDED, F.lit(None).cast("timestamp")
     ).withColumn(BATCH_FILE, F.lit(None).cast("string"))
-    return overwrite_table(spark, _with_batch_order(seeded), layers, layers.silver)
+    return overwrite_table(spark, seeded, layers, layers.silver)
 
 
-def upsert_later_files(
-    spark: SparkSession, layers: Layers, batch: DataFrame, versions: RunVersions | None = None
-) -> DataFrame:
+def upsert_later_files(spark: SparkSession, layers: Layers, batch: DataFrame) -> DataFrame:
     """Upsert one micro-batch of feed rows into Silver, the later-landed row winning.
 
-    Per id, the candidate is the newest valid row from the latest file of the batch. It
-    replaces the stored row only when its (landing time, file, event time) is at least the
-    stored one's, compared on a join of the candidates with the stored keys alone. The
-    candidates are staged once, since both joins read them, and deleted afterwards.
+    Per id, the newest valid row from the latest file of the batch is written. Whether it or a
+    stored row counts is decided on reading, so nothing stored is read here.
     """
     typed = standardize_and_cast(valid_rows(batch), F.current_timestamp())
     picked = dedup_latest(typed, KEY, priority=("landed_at", "source_file"))
-    candidates = _with_batch_order(
-        picked.select(
-            *SILVER_COLUMNS,
-            F.col("landed_at").alias(BATCH_LANDED),
-            F.col("source_file").alias(BATCH_FILE),
-        )
-    )
-    staged_dir = staging_dir(layers, layers.silver)
-    candidates.write.parquet(staged_dir)
-    try:
-        return _merge_later(spark, layers, spark.read.parquet(staged_dir), versions)
-    finally:
-        delete_dir(spark, staged_dir)
-
-
-def _merge_later(
-    spark: SparkSession, layers: Layers, candidates: DataFrame, versions: RunVersions | None
-) -> DataFrame:
-    name = layers.name(layers.silver)
-    stored = spark.table(name)
-    order = (BATCH_LANDED, BATCH_FILE, "event_timestamp")
-
-    def rank(prefix: str):
-        return F.struct(
-            F.coalesce(F.col(f"{prefix}.{BATCH_LANDED}"), F.lit(_EARLIEST).cast("timestamp")),
-            F.coalesce(F.col(f"{prefix}.{BATCH_FILE}"), F.lit("")),
-            F.coalesce(F.unix_micros(F.col(f"{prefix}.event_timestamp")), F.lit(-(2**62))),
-        )
-
-    contest = candidates.alias("n").join(
-        stored.select(KEY, *order).alias("s"), F.col(f"n.{KEY}") == F.col(f"s.{KEY}"), "left"
-    )
-    winners = contest.filter(F.col(f"s.{KEY}").isNull() | (rank("n") >= rank("s"))).select("n.*")
-    kept = stored.join(winners.select(KEY), KEY, "left_anti")
-    parts = [kept, winners.select(*stored.columns)]
-    return replace_with_parts(spark, parts, layers, layers.silver, versions=versions, keeps_stored=True)
-
-
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that Spark gave the stream when it first wrote this checkpoint."""
-    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
-
-
-def _applied_batches(spark: SparkSession, name: str) -> dict[str, str]:
-    """The last micro-batch that each stream applied to a stored table, as table properties."""
-    return {k: v for k, v in table_properties(spark, name).items() if k.startswith(LAST_BATCH)}
+    order = [F.col("landed_at").alias(BATCH_LANDED), F.col("source_file").alias(BATCH_FILE)]
+    rows = picked.select(*SILVER_COLUMNS, *order)
+    return merge_upsert(spark, rows, layers, layers.silver, KEY, check_keys=False, order=LATER_FILE_FIRST)
 
 
 def start_silver_upsert(
@@ -186,28 +120,22 @@ def start_silver_upsert(
     stream: DataFrame,
     layers: Layers,
     checkpoint: str,
-    after_batch: Callable[[SparkSession, Layers, RunVersions], None] | None = None,
+    after_batch: Callable[[SparkSession, Layers], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep Silver current from the stream: gate, type, dedup and upsert each micro-batch.
 
-    Silver must exist (see ``seed_stream_silver``). ``after_batch`` runs after each
-    micro-batch, for example to rebuild Gold, also when a restart finds it applied already. Each micro-batch writes a new Silver version;
-    the one the previous micro-batch of this run wrote is then deleted, so storage stays
-    at one copy however long the stream runs.
+    ``after_batch`` runs after each micro-batch, for example to rebuild Gold. After ``MOST_LOADS``
+    micro-batches their rows are written together, so neither storage nor reads grow with the
+    number of micro-batches.
     """
-    name = layers.name(layers.silver)
-    versions = RunVersions(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        applied, mark = _applied_batches(spark, name), f"{LAST_BATCH}.{_stream_id(spark, checkpoint)}"
-        if batch_id > int(applied.get(mark, "-1")):
-            upsert_later_files(spark, layers, batch)
-            repoint_with(spark, name, {**applied, mark: str(batch_id)})
-            props = table_properties(spark, name)
-            versions.replaced(name, props[DATA_PATH], props.get(DATA_TABLE))
+        upsert_later_files(spark, layers, batch)
+        if len(loads(spark, stored(spark, layers.name(layers.silver)))) > MOST_LOADS:
+            keep_latest(spark, layers, layers.silver)
         if after_batch is not None:
-            after_batch(spark, layers, versions)
+            after_batch(spark, layers)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -215,11 +143,11 @@ def start_silver_upsert(
     return writer.start()
 
 
-def rebuild_gold(spark: SparkSession, layers: Layers, versions: RunVersions | None = None) -> None:
-    """Replace both Gold tables from the streamed Silver."""
-    silver = stored_silver(spark, layers)
-    overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue, versions=versions)
-    overwrite_table(spark, units_by_region(silver), layers, layers.gold_units, versions=versions)
+def rebuild_gold(spark: SparkSession, layers: Layers) -> None:
+    """Replace both Gold tables from the streamed Silver, keeping one earlier state for readers."""
+    run_gold_stage(spark, layers)
+    for table in (layers.gold_revenue, layers.gold_units):
+        keep_latest(spark, layers, table)
 
 
 def stored_silver(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -230,5 +158,5 @@ def stored_silver(spark: SparkSession, layers: Layers) -> DataFrame:
 def register_sink(spark: SparkSession, layers: Layers, table: str, path: str) -> DataFrame:
     """Name a file sink's folder as a table; reads see only committed micro-batches."""
     ensure_namespace(spark, layers)
-    point_table(spark, layers.name(table), path)
+    spark.sql(f"CREATE OR REPLACE VIEW {layers.name(table)} AS SELECT * FROM parquet.`{path}`")
     return spark.table(layers.name(table))

@@ -1,41 +1,29 @@
-"""A table store on plain Parquet: named layers, atomic replace, append and keyed upsert.
-
-Each table name is a catalog view over one directory of Parquet files. Replacing a table
-writes the new rows to a fresh directory and then repoints the view in one catalog call,
-so a write that fails midway leaves the previous contents readable, a table can be
-replaced by a query that reads it, and the new schema replaces the old one. Appends add
-files to the current directory. Older directories are left in place for readers that
-still hold them, unless the same run wrote them (see ``RunVersions``).
-
-A keyed table can be stored bucketed by its key (``Layers.silver_buckets``). Each version
-is then an external bucketed table under the version directory, and the view selects
-from it. An upsert reads such a table bucket by bucket, so its anti join shuffles only
-the batch, never the stored rows, and writes the kept rows back bucket-aligned.
+"""Stored tables: replace, append, and upserts that write only their batch.
+
+Rows lie in ordinary catalog tables, partitioned by the load that wrote them. A table's name is a
+view of its current rows: those of one load that replaced everything, and of the upserts since, of
+which the latest row of each key counts. A write adds a load and then switches the view, in one
+catalog change. So a write that fails leaves the old rows readable, a table can be replaced by a
+query that reads it, and a load can be taken back by dropping its partition.
+
+Upserts pile up loads that every read has to compare, so ``keep_latest`` folds them into one now and
+then. A keyed table can be bucketed by its key (``Layers.silver_buckets``), which spares reads the shuffle.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-DATA_PATH = "data_path"
-DATA_TABLE = "data_table"
-BUCKETS = "bucket_count"
-BUCKET_KEY = "bucket_key"
-_SOURCE_PROPS = (DATA_PATH, DATA_TABLE, BUCKETS, BUCKET_KEY)
-# Written into a version's folder once a name points at it, with its comment and properties.
-# Spark's readers skip files whose names start with an underscore.
-CURRENT = "_current.json"
-# Property of Bronze: the version that each table had before the run that wrote this Bronze.
-VERSIONS_BEFORE = "versions_before"
+#: Partition columns: the load's number, and whether it holds all rows of the table or only an upsert's.
+LOAD, WHOLE = "_load", "_whole"
+#: Prefix of the view properties that say how a table is stored.
+_OWN = "rows."
 
 
 def qualified_name(*parts: str | None) -> str:
@@ -63,121 +51,35 @@ class Layers:
         return qualified_name(self.catalog, self.schema, table)
 
     def data_dir(self, table: str) -> str:
-        """The folder that holds every stored version of a table."""
+        """A folder for files that belong to a table but are written outside it."""
         return f"{self.root.rstrip('/')}/{self.schema}/{table}"
 
     def all_tables(self) -> tuple[str, ...]:
         return (self.bronze, self.errors, self.silver, self.gold_revenue, self.gold_units)
 
-    def bucketing(self, table: str) -> tuple[int, str] | None:
-        """(buckets, key) when ``table`` is stored bucketed by its key, else None."""
-        if table == self.silver and self.silver_buckets > 0:
-            return self.silver_buckets, self.key
-        return None
-
-
-def delete_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder through Hadoop's file system API, on whatever store holds it."""
-    jvm_path = _path(spark, path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
+@dataclass(frozen=True)
+class Stored:
+    """How a named table is stored: the catalog table with its rows, and the load it shows.
 
-class RunVersions:
-    """Table versions one run wrote; a version is deleted once a newer one of the same run
-    has replaced it. Versions the run did not write are never touched.
+    ``order`` is what decides between rows of one ``key``, as SQL; the latest load by default.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
-        self.latest: dict[str, tuple[str, str | None]] = {}
-
-    def replaced(self, name: str, path: str, data_table: str | None = None) -> None:
-        previous = self.latest.get(name)
-        self.latest[name] = (path, data_table)
-        if previous is not None and previous[0] != path:
-            old_path, old_table = previous
-            if old_table:
-                self.spark.sql(f"DROP TABLE IF EXISTS {old_table}")
-            delete_dir(self.spark, old_path)
-
-
-class LoadVersions(RunVersions):
-    """Table versions that a series of loads in this run wrote, kept until ``clean_up``."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark)
-        self.written: dict[str, dict[str, str | None]] = {}
-        self.finished: dict[str, list[str]] = {}
-
-    def replaced(self, name: str, path: str, data_table: str | None = None) -> None:
-        self.written.setdefault(name, {})[path] = data_table
-
-    def end_load(self) -> None:
-        """Take each table's content now as the version that this load leaves."""
-        for name, paths in self.written.items():
-            self.finished.setdefault(name, []).append(list(paths)[-1])
-
-    def clean_up(self, keep: int = 2) -> None:
-        """Delete all that these loads wrote but each table's current and ``keep`` latest versions.
-
-        Only outdated versions are touched, so the tables stay readable meanwhile, and the latest
-        ``keep - 1`` loads can still be taken back. A second clean-up finds nothing to delete.
-        """
-        if keep < 1:
-            raise ValueError("keep must be 1 or more")
-        for name, paths in self.written.items():
-            kept = {*self.finished.get(name, [])[-keep:], list(paths)[-1]}
-            for path in [p for p in paths if p not in kept]:
-                data_table = paths.pop(path)
-                if data_table:
-                    self.spark.sql(f"DROP TABLE IF EXISTS {data_table}")
-                delete_dir(self.spark, path)
-
-
-def stored_versions(spark: SparkSession, layers: Layers) -> DataFrame:
-    """Per table and version in the data folder: table_name, version_age (0: newest) and row_count."""
-    found = spark.createDataFrame([], "table_name string, version_age int, row_count long")
-    for table in layers.all_tables():
-        marks = _path(spark, f"{layers.data_dir(table)}/v*/{CURRENT}")
-        listed = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-        paths = sorted((str(m.getPath().getParent()) for m in listed), reverse=True)  # names begin with the time
-        for age, path in enumerate(paths):
-            # Counting reads no column; naming one spares a look into the files for their schema.
-            rows = spark.read.schema(f"{layers.key} string").parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-            found = found.union(rows.select(F.lit(table), F.lit(age), "row_count"))
-    return found
+    table: str
+    load: int = 0
+    buckets: int = 0
+    key: str = ""
+    order: str = f"{LOAD} DESC"
 
+    def properties(self) -> dict[str, str]:
+        return {f"{_OWN}{k}": str(v) for k, v in vars(self).items()}
 
-def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
-    """Create the flow's schema, with its location under the data folder, if absent.
 
-    A session whose catalog doesn't know the schema yet, as when each stage runs in a process of
-    its own, also gets the tables that earlier runs stored in the data folder.
-    """
+def ensure_namespace(spark: SparkSession, layers: Layers) -> None:
+    """Create the flow's schema, with its location under the data folder, if absent."""
     namespace = qualified_name(layers.catalog, layers.schema)
-    if spark.catalog.databaseExists(namespace):
-        return
     location = f"{layers.root.rstrip('/')}/{layers.schema}.db"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
-    find_stored_tables(spark, layers)
-
-
-def find_stored_tables(spark: SparkSession, layers: Layers) -> None:
-    """Point the flow's names at what is stored in the data folder now, also by other processes."""
-    folder = _path(spark, f"{layers.root.rstrip('/')}/{layers.schema}")
-    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    marks = store.globStatus(_path(spark, f"{folder}/*/v*/{CURRENT}")) or []
-    latest = {}
-    # The version that a name was pointed at last, which after an undo isn't the newest one.
-    for _, mark in sorted((m.getModificationTime(), str(m.getPath())) for m in marks):
-        path = mark.rpartition("/")[0]
-        latest[path.split("/")[-2]] = path
-    for table, path in latest.items():
-        return_to_version(spark, layers.name(table), {DATA_PATH: path})
-
-
-def _path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -189,136 +91,95 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _new_version_dir(layers: Layers, table: str) -> str:
-    stamp = f"{int(time.time() * 1000):013d}"
-    return f"{layers.data_dir(table)}/v{stamp}-{uuid.uuid4().hex[:12]}"
+def table_comment(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).description
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that a table was stored with."""
+    return {k: v for k, v in _all_properties(spark, name).items() if not k.startswith(_OWN)}
+
+
+def _all_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def stored(spark: SparkSession, name: str) -> Stored | None:
+    """How ``name`` is stored, or None if there is no such table."""
+    if not table_exists(spark, name):
+        return None
+    own = {k.removeprefix(_OWN): v for k, v in _all_properties(spark, name).items() if k.startswith(_OWN)}
+    return Stored(own["table"], int(own["load"]), int(own["buckets"]), own["key"], own["order"])
+
+
+def loads(spark: SparkSession, rows: Stored) -> dict[int, bool]:
+    """The stored loads in ascending order, and whether each holds a whole state of the table."""
+    found: dict[int, bool] = {}
+    for (text,) in spark.sql(f"SHOW PARTITIONS {rows.table}").collect():
+        load, whole = (part.partition("=")[2] for part in text.split("/"))
+        found[int(load)] = found.get(int(load), False) or whole == "true"
+    return dict(sorted(found.items()))
+
+
+def state_sql(spark: SparkSession, rows: Stored) -> str:
+    """SQL for the table's rows as of ``rows.load``."""
+    whole = max((load for load, all_rows in loads(spark, rows).items() if all_rows and load <= rows.load), default=0)
+    columns = ", ".join(f"`{c}`" for c in spark.table(rows.table).columns if c not in (LOAD, WHOLE))
+    if whole == rows.load:
+        return f"SELECT {columns} FROM {rows.table} WHERE {LOAD} = {whole} AND {WHOLE}"
+    latest = f"row_number() OVER (PARTITION BY `{rows.key}` ORDER BY {rows.order}, {WHOLE} DESC)"
+    return (
+        f"SELECT {columns} FROM (SELECT *, {latest} AS _rank FROM {rows.table} "
+        f"WHERE {LOAD} BETWEEN {whole} AND {rows.load}) WHERE _rank = 1"
+    )
 
 
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def point_table(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    comment: str | None = None,
-    properties: Mapping[str, str] | None = None,
-    data_table: str | None = None,
-) -> None:
-    """Make ``name`` read the Parquet files under ``path``; one atomic catalog change.
+def _show(spark: SparkSession, name: str, rows: Stored, comment: str | None, properties: Mapping[str, str]) -> None:
+    """Make ``name`` show the rows as of ``rows.load``: one atomic catalog change."""
+    pairs = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in {**properties, **rows.properties()}.items())
+    note = f"COMMENT {_sql_text(comment)} " if comment is not None else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {note}TBLPROPERTIES ({pairs}) AS {state_sql(spark, rows)}")
 
-    With ``data_table`` the view reads that catalog table (stored under ``path``) instead,
-    which keeps its bucketing visible to the planner. The directory and table are kept as
-    properties, so appends and later repoints can find them.
-    """
-    clauses = []
-    if comment is not None:
-        clauses.append(f"COMMENT {_sql_text(comment)}")
-    props = {**(properties or {}), DATA_PATH: path}
-    if data_table:
-        props[DATA_TABLE] = data_table
-    pairs = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in props.items())
-    clauses.append(f"TBLPROPERTIES ({pairs})")
-    source = data_table or f"parquet.`{path}`"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} {' '.join(clauses)} AS SELECT * FROM {source}")
-    kept = {k: v for k, v in props.items() if k not in _SOURCE_PROPS}
-    mark = _path(spark, f"{path}/{CURRENT}")
-    out = mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True)
-    out.write(bytearray(json.dumps({"comment": comment, "properties": kept}).encode()))
-    out.close()
-
-
-def current_versions(spark: SparkSession, layers: Layers) -> dict[str, dict[str, str]]:
-    """Where each existing table of the flow reads its rows now, for ``return_to_version``."""
-    found = {}
-    for table in layers.all_tables():
-        if table_exists(spark, layers.name(table)):
-            props = table_properties(spark, layers.name(table))
-            found[table] = {k: props[k] for k in _SOURCE_PROPS if k in props}
-    return found
-
-
-def return_to_version(spark: SparkSession, name: str, version: Mapping[str, str]) -> None:
-    """Point a name at a stored version again, with the comment and properties it had."""
-    path = version[DATA_PATH]
-    mark = _path(spark, f"{path}/{CURRENT}")
-    stream = mark.getFileSystem(spark._jsc.hadoopConfiguration()).open(mark)
-    kept = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    stream.close()
-    data_table = version.get(DATA_TABLE)
-    if data_table and not table_exists(spark, data_table):  # stored under another session's catalog
-        data_table = None
-    buckets = {k: version[k] for k in (BUCKETS, BUCKET_KEY) if data_table}
-    point_table(spark, name, path, kept["comment"], {**kept["properties"], **buckets}, data_table)
-
-
-def repoint_with(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
-    """Recreate the view on the same stored data, adding or changing properties."""
-    current = table_properties(spark, name)
-    keep = {k: v for k, v in current.items() if k in (BUCKETS, BUCKET_KEY)}
-    point_table(
-        spark,
-        name,
-        current[DATA_PATH],
-        table_comment(spark, name),
-        {**keep, **properties},
-        current.get(DATA_TABLE),
-    )
 
+def _show_again(spark: SparkSession, name: str, rows: Stored) -> None:
+    _show(spark, name, rows, table_comment(spark, name), table_properties(spark, name))
 
-def stored_bucketing(spark: SparkSession, name: str) -> tuple[int, str] | None:
-    """(buckets, key) of a stored bucketed table, else None."""
-    if not table_exists(spark, name):
-        return None
-    props = table_properties(spark, name)
-    if BUCKETS not in props:
-        return None
-    return int(props[BUCKETS]), props[BUCKET_KEY]
 
+def _add_rows(df: DataFrame, rows: Stored, load: int, whole: bool, key: str) -> None:
+    """Write ``df`` as a load of the stored table, which is created with the first one."""
+    if rows.buckets:
+        df = df.repartition(rows.buckets, key)  # one file for each bucket
+    writer = df.withColumn(LOAD, F.lit(load).cast("long")).withColumn(WHOLE, F.lit(whole)).write.mode("append").partitionBy(LOAD, WHOLE)
+    if rows.buckets:
+        writer = writer.bucketBy(rows.buckets, key).sortBy(key)
+    writer.saveAsTable(rows.table)
+    partition = f"{LOAD} = {load}, {WHOLE} = {str(whole).lower()}"
+    df.sparkSession.sql(f"ALTER TABLE {rows.table} ADD IF NOT EXISTS PARTITION ({partition})")  # even without rows
 
-def _version_table(layers: Layers, table: str, path: str) -> str:
-    version = path.rsplit("/", 1)[-1].replace("-", "_")
-    return layers.name(f"{table}__{version}")
 
+def _drop_loads(spark: SparkSession, rows: Stored, dropped: Iterable[int]) -> None:
+    for load in dropped:
+        both = ", ".join(f"PARTITION ({LOAD} = {load}, {WHOLE} = {whole})" for whole in ("true", "false"))
+        spark.sql(f"ALTER TABLE {rows.table} DROP IF EXISTS {both}")
 
-@contextmanager
-def bucket_aligned_reads(spark: SparkSession) -> Iterator[None]:
-    """Read bucketed tables bucket by bucket even when no join or aggregation needs it.
 
-    A rewrite of a bucketed table then keeps each task inside one bucket, so it writes one
-    file per bucket rather than one per bucket per task.
-    """
-    option = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
-    before = spark.conf.get(option)
-    spark.conf.set(option, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(option, before)
-
-
-def _write_version(
-    parts: list[DataFrame], path: str, version_table: str | None, bucketing: tuple[int, str] | None, aligned: bool
-) -> None:
-    """Write the parts of a new version. Bucketed, each part is repartitioned into the buckets,
-    except a first part that is ``aligned`` because it reads the stored ones, so a version holds
-    at most one file per bucket per part.
+def _new_load(spark: SparkSession, rows: Stored | None) -> int:
+    """The number of a new load: the time in milliseconds, so that loads of different tables compare.
+
+    What a stopped write left behind, and the name never showed, is dropped first.
     """
-    if bucketing is None:
-        whole = parts[0]
-        for part in parts[1:]:
-            whole = whole.unionByName(part)
-        whole.write.parquet(path)
-        return
-    buckets, key = bucketing
-    spark = parts[0].sparkSession
-    with bucket_aligned_reads(spark):
-        for i, part in enumerate(parts):
-            if i or not aligned:
-                part = part.repartition(buckets, key)
-            writer = part.write.mode("append" if i else "errorifexists").option("path", path)
-            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(version_table)
+    if rows is None:
+        return int(time.time() * 1000)
+    _drop_loads(spark, rows, [load for load in loads(spark, rows) if load > rows.load])
+    return max(int(time.time() * 1000), rows.load + 1)
+
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema if f.name not in (LOAD, WHOLE)]
 
 
 def overwrite_table(
@@ -328,97 +189,50 @@ def overwrite_table(
     table: str,
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
-    versions: RunVersions | None = None,
 ) -> DataFrame:
     """Replace a table's rows and schema; return the table as stored.
 
-    The rows are written to a new directory first; only when that write has committed is
-    the name repointed, so a failure leaves the old contents in place. With ``versions``,
-    the version this run wrote before is deleted once the new one is in place.
+    The name shows the new rows only when all are written, so a failure leaves the old contents in
+    place. Rows with other columns than before start a new stored table; the old one is then dropped.
     """
-    return replace_with_parts(spark, [df], layers, table, comment, properties, versions)
-
-
-def replace_with_parts(
-    spark: SparkSession,
-    parts: list[DataFrame],
-    layers: Layers,
-    table: str,
-    comment: str | None = None,
-    properties: Mapping[str, str] | None = None,
-    versions: RunVersions | None = None,
-    keeps_stored: bool = False,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Replace a table with the union of ``parts``, written as one new version.
-
-    A table already stored bucketed keeps its bucket count and key, whatever the session,
-    unless ``buckets`` gives a new count. ``keeps_stored`` says that the first part is the
-    stored table with some rows left out, which then needs no shuffle.
-    """
-    path = _new_version_dir(layers, table)
-    stored = stored_bucketing(spark, layers.name(table))
-    bucketing = stored or layers.bucketing(table)
-    if buckets is not None and bucketing is not None:
-        bucketing = (buckets, bucketing[1])
-    if bucketing is not None and bucketing[1] not in parts[0].columns:
-        bucketing = None
-    version_table = _version_table(layers, table, path) if bucketing else None
-    _write_version(parts, path, version_table, bucketing, keeps_stored and bucketing == stored)
-    name = layers.name(table)
-    props = dict(properties or {})
-    if bucketing:
-        props.update({BUCKETS: str(bucketing[0]), BUCKET_KEY: bucketing[1]})
-    point_table(spark, name, path, comment, props, version_table)
-    if versions is not None:
-        versions.replaced(name, path, version_table)
+    name, key = layers.name(table), layers.key
+    before = stored(spark, name)
+    buckets = layers.silver_buckets if table == layers.silver and key in df.columns else 0
+    load = _new_load(spark, before)
+    fits = before is not None and before.buckets == buckets and _columns(spark.table(before.table)) == _columns(df)
+    rows = before if fits else Stored(layers.name(f"{table}_rows_{uuid.uuid4().hex[:8]}"), buckets=buckets)
+    _add_rows(df, rows, load, True, key)
+    _show(spark, name, replace(rows, load=load), comment, properties or {})
+    if before is not None and not fits:
+        spark.sql(f"DROP TABLE IF EXISTS {before.table}")
     return spark.table(name)
 
 
-def change_buckets(spark: SparkSession, layers: Layers, table: str, buckets: int) -> DataFrame:
-    """Store a bucketed table anew with another number of buckets, as it grows."""
-    return replace_with_parts(spark, [spark.table(layers.name(table))], layers, table, buckets=buckets)
-
-
-def current_dir(spark: SparkSession, name: str) -> str:
-    """The directory a stored table currently reads."""
-    return table_properties(spark, name)[DATA_PATH]
+def materialize_table(spark: SparkSession, df: DataFrame, layers: Layers, table: str, comment: str, quality: str) -> DataFrame:
+    """Recompute a named query in full and store it with a comment and a ``quality`` tag."""
+    return overwrite_table(spark, df, layers, table, comment=comment, properties={"quality": quality})
 
 
 def append_table(spark: SparkSession, df: DataFrame, layers: Layers, table: str) -> DataFrame:
     """Add rows to a stored table (created from ``df`` when absent)."""
     name = layers.name(table)
-    if not table_exists(spark, name):
+    rows = stored(spark, name)
+    if rows is None:
         return overwrite_table(spark, df, layers, table)
-    props = table_properties(spark, name)
-    if DATA_TABLE in props:
-        buckets, key = int(props[BUCKETS]), props[BUCKET_KEY]
-        df.repartition(buckets, key).write.mode("append").bucketBy(buckets, key).sortBy(
-            key
-        ).saveAsTable(props[DATA_TABLE])
-        spark.catalog.refreshTable(props[DATA_TABLE])
-    else:
-        df.write.mode("append").parquet(props[DATA_PATH])
+    _add_rows(df, rows, rows.load, loads(spark, rows)[rows.load], layers.key)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
-def ensure_target(
-    spark: SparkSession, like: DataFrame, layers: Layers, table: str, versions: RunVersions | None = None
-) -> DataFrame:
+def ensure_target(spark: SparkSession, like: DataFrame, layers: Layers, table: str) -> DataFrame:
     """Create the schema, and an empty table shaped like ``like``, only when absent."""
     ensure_namespace(spark, layers)
     name = layers.name(table)
     if not table_exists(spark, name):
-        overwrite_table(spark, like.limit(0), layers, table, versions=versions)
+        overwrite_table(spark, like.limit(0), layers, table)
     return spark.table(name)
 
 
-def staging_dir(layers: Layers, table: str) -> str:
-    """A new folder for rows staged on their way into a table."""
-    return f"{layers.data_dir(table)}/_staged/{_new_version_dir(layers, table).rsplit('/', 1)[-1]}"
-
-
 def check_unique_keys(df: DataFrame, key: str) -> None:
     """Raise ``ValueError`` when a batch holds a NULL or repeated key.
 
@@ -443,51 +257,70 @@ def merge_upsert(
     table: str,
     key: str = "transaction_id",
     check_keys: bool = True,
-    versions: RunVersions | None = None,
+    order: str = f"{LOAD} DESC",
 ) -> DataFrame:
     """Upsert a keyed batch: matched rows are replaced whole, new keys added, others kept.
 
-    The match is plain equality of the key, so the batch always wins, even with an older
-    event. Stored rows whose key is not in the batch are kept unchanged; nothing is deleted.
-    The batch is staged first, so its plan runs once, and the staged copy is deleted when
-    the merge is done. The new table is the stored rows without a match (an anti join on
-    the batch's keys, which Spark broadcasts when the staged key set is small and
-    sort-merges otherwise; a bucketed target is read bucket by bucket, so only the batch
-    shuffles) plus the batch, written as a new version.
+    Only the batch is written. The match is plain equality of the key, and the batch wins even with
+    an older event, unless ``order`` ranks the rows of a key otherwise. Upserts with another order than
+    those before first write the table's rows together. Nothing is deleted. A batch
+    with a NULL or repeated key is refused before the table shows any of it. Columns that only the
+    table has are NULL in new rows. An absent table is created with the batch as its rows.
     """
-    staged_dir = staging_dir(layers, table)
-    source.write.parquet(staged_dir)
-    try:
-        staged = spark.read.parquet(staged_dir)
-        if check_keys:
-            check_unique_keys(staged, key)
-        target = ensure_target(spark, staged, layers, table, versions)
-        kept = target.join(staged.select(key), on=key, how="left_anti")
-        # Columns that only the target has, such as a stream's landing order, are NULL in new rows.
-        own = [staged[f.name] if f.name in staged.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema]
-        return replace_with_parts(spark, [kept, staged.select(*own)], layers, table, versions=versions, keeps_stored=True)
-    finally:
-        delete_dir(spark, staged_dir)
-
-
-def materialize_table(
-    spark: SparkSession,
-    df: DataFrame,
-    layers: Layers,
-    table: str,
-    comment: str,
-    quality: str,
-) -> DataFrame:
-    """Recompute a named query in full and store it with a comment and a ``quality`` tag."""
-    return overwrite_table(spark, df, layers, table, comment=comment, properties={"quality": quality})
+    name = layers.name(table)
+    if check_keys:
+        check_unique_keys(source, key)
+    rows = stored(spark, name)
+    if rows is None:
+        ensure_namespace(spark, layers)
+        overwrite_table(spark, source, layers, table)
+        rows = stored(spark, name)
+    else:
+        if rows.order != order and not loads(spark, rows)[rows.load]:
+            _fold(spark, layers, name, rows, rows.load)
+        own = [F.col(c) if c in source.columns else F.lit(None).cast(kind).alias(c) for c, kind in _columns(spark.table(rows.table))]
+        rows = replace(rows, load=_new_load(spark, rows))
+        _add_rows(source.select(*own), rows, rows.load, False, layers.key)
+    _show_again(spark, name, replace(rows, key=key, order=order))
+    return spark.table(name)
 
 
-def table_comment(spark: SparkSession, name: str) -> str | None:
-    return spark.catalog.getTable(name).description
+def table_at(spark: SparkSession, layers: Layers, table: str, load: int) -> DataFrame:
+    """A table's rows as an earlier load left them."""
+    return spark.sql(state_sql(spark, replace(stored(spark, layers.name(table)), load=load)))
 
 
-def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+def _fold(spark: SparkSession, layers: Layers, name: str, rows: Stored, load: int) -> None:
+    """Write the table's rows as of ``load`` together, in place of that load's own rows."""
+    _add_rows(spark.sql(state_sql(spark, replace(rows, load=load))), rows, load, True, layers.key)
+    _show_again(spark, name, rows)
+    spark.sql(f"ALTER TABLE {rows.table} DROP IF EXISTS PARTITION ({LOAD} = {load}, {WHOLE} = false)")
+
+
+def keep_latest(spark: SparkSession, layers: Layers, table: str, keep: int = 2) -> None:
+    """Keep what a table's ``keep`` latest loads left, and drop what only older loads need.
+
+    If the oldest state to keep rests on several loads, its rows are first written together. The
+    table stays readable, also if this stops half-way, and a second call finds nothing to drop.
+    """
+    if keep < 1:
+        raise ValueError("keep must be 1 or more")
+    name = layers.name(table)
+    rows = stored(spark, name)
+    known = {load: whole for load, whole in loads(spark, rows).items() if load <= rows.load}
+    oldest = list(known)[-keep:][0]
+    if not known[oldest]:
+        _fold(spark, layers, name, rows, oldest)
+    _drop_loads(spark, rows, [load for load in known if load < oldest])
+
+
+def take_back_loads(spark: SparkSession, layers: Layers, table: str, since: int) -> None:
+    """Return a table to its rows before the load ``since``; a table created by it is left empty."""
+    name = layers.name(table)
+    rows = stored(spark, name)
+    known = loads(spark, rows)
+    _show_again(spark, name, replace(rows, load=max((load for load in known if load < since), default=0)))
+    _drop_loads(spark, rows, [load for load in known if load >= since])
 
 
 def row_counts(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import subprocess
-import sys
 import uuid
 
 from feedforge.__main__ import main
@@ -40,16 +38,13 @@ def test_incremental_job(spark):
     assert silver == {"web-0a1": (24.4, 5, "completed"), "web-77f": (1.01, 1, "completed")}
 
 
-def test_stages_run_as_separate_processes(spark):
-    folder = landed(spark)
-    common = ["--root", f"{folder}/wh", "--schema", "apart", "--source", f"{folder}/landing"]
-    env = os.environ | {"PYTHONPATH": os.pathsep.join(p for p in sys.path if p), "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
-    for stage in ("bronze", "silver", "gold"):
-        work = os.path.join(folder.removeprefix("file:"), stage)
-        os.makedirs(work)  # each has its own catalog
-        run = subprocess.run([sys.executable, "-m", "feedforge", stage, *common], cwd=work, env=env, capture_output=True, text=True, timeout=300)
-        assert run.returncode == 0, run.stderr[-2000:]
-    assert json.loads(run.stdout.splitlines()[-1]) == COUNTS
+def test_csv_fields_may_hold_line_breaks(spark):
+    folder, schema = landed(spark), f"cli_{uuid.uuid4().hex[:8]}"
+    with open(os.path.join(folder.removeprefix("file:"), "orders.csv"), "w") as out:
+        out.write(",".join(FIELDS) + '\nweb-1,2026-07-10,5,Coastal,9.5,1,"Herbal\nTea",completed\n')
+    common = ["--root", f"{folder}/wh", "--source", f"{folder}/orders.csv", "--format", "csv"]
+    assert main(["refresh", "--schema", schema, *common])["bronze_rows"] == 1
+    assert main(["incremental", "--schema", f"{schema}_i", *common])["bronze_rows"] == 1
 
 
 def test_bronze_takes_what_setup_landed(spark):
@@ -60,3 +55,5 @@ def test_bronze_takes_what_setup_landed(spark):
     for stage in ("bronze", "silver"):
         main([stage, *common])
     assert main(["gold", *common]) == COUNTS
+    main(["clean", *common])
+    assert main(["gold", *common]) == COUNTS

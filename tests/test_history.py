@@ -12,10 +12,11 @@ from feedforge.operators.cleanse import standardize_and_cast
 from feedforge.operators.customers import customer_concentration, customer_retention
 from feedforge.operators.history import status_transitions, transaction_history
 from feedforge.operators.quality import valid_rows
+from feedforge.plans.erasure import erase_customers
 from feedforge.plans.errors_log import rejects_so_far, run_load_with_history
 from feedforge.plans.undo import undo_last_load
 from feedforge.schema import SILVER_SCHEMA
-from feedforge.tables import LoadVersions, ensure_namespace, overwrite_table, stored_versions
+from feedforge.tables import ensure_namespace, keep_latest, loads, overwrite_table, stored, table_at
 from feedforge.workspace import fresh_layers
 from tests.conftest import scale_dir
 from tests.rows import spark_bag
@@ -155,24 +156,55 @@ def test_undo_returns_all_tables_and_the_load_can_run_again(spark):
         undo_last_load(spark, layers)
 
 
-def test_clean_up_keeps_the_latest_versions(spark):
+def test_clean_up_keeps_the_latest_states(spark):
     from feedforge.plans.incremental import run_incremental_load
 
-    layers, versions = fresh_layers(spark, "clean_up"), LoadVersions(spark)
+    layers = fresh_layers(spark, "clean_up")
 
     def kept(table):
-        return [r.row_count for r in stored_versions(spark, layers).filter(F.col("table_name") == table).orderBy("version_age").collect()]
+        known = loads(spark, stored(spark, layers.name(table)))
+        return [table_at(spark, layers, table, load).count() for load in reversed(known)]
 
     for day in (1, 2, 3):
         rows = [(f"{day}-{n}", "2026-07-02", "5", "x", f"f{day}", day) for n in range(day)]
-        run_incremental_load(spark, layers, feed_rows(spark, rows), "landed", versions=versions)
-        versions.end_load()
-        if day == 1:
-            versions.clean_up(keep=2)
-            assert [kept(t) for t in layers.all_tables()] == [[1], [0], [1], [1], [1]]
-    for _ in range(2):  # the second finds nothing to delete
-        versions.clean_up(keep=2)
-        assert [kept(t) for t in layers.all_tables()] == [[3, 2], [0, 0], [6, 3], [1, 1], [1, 1]]
+        run_incremental_load(spark, layers, feed_rows(spark, rows), "landed")
+    for table in layers.all_tables():
+        keep_latest(spark, layers, table, keep=2)
+    assert [kept(t) for t in layers.all_tables()] == [[3, 2], [0, 0], [6, 3], [1, 1], [1, 1]]
     assert spark.table(layers.name(layers.silver)).count() == 6
     undo_last_load(spark, layers)
     assert spark.table(layers.name(layers.silver)).count() == 3
+
+
+def test_many_small_loads_are_written_together(spark, monkeypatch):
+    from feedforge.plans import incremental
+
+    monkeypatch.setattr(incremental, "MOST_LOADS", 3)
+    layers = fresh_layers(spark, "many_loads")
+    for day in range(1, 7):
+        rows = [(f"{day}", "2026-07-02", "5", "x", "f", day), ("same", "2026-07-02", str(day), "x", "f", day)]
+        incremental.run_incremental_load(spark, layers, feed_rows(spark, rows), "landed")
+        assert len(loads(spark, stored(spark, layers.name(layers.silver)))) <= 3
+    silver = {r.transaction_id: r.amount for r in spark.table(layers.name(layers.silver)).collect()}
+    assert silver == {str(day): 5.0 for day in range(1, 7)} | {"same": 6.0}
+
+
+def test_erased_accounts_leave_every_table(spark):
+    layers = fresh_layers(spark, "erase")
+    ensure_namespace(spark, layers)
+    # Made up for the test: accounts written in several ways.
+    texts = {"A": " 20 ", "B": "20.0", "C": "21", "D": None, "E": "guest", "F": "020"}
+    feed = feed_rows(spark, [(i, "2026-07-02", "5", "x", "f", 1) for i in texts] + [("R", None, "-1", "x", "f", 1)])
+    account = F.coalesce(*[F.when(F.col("transaction_id") == i, F.lit(t)) for i, t in texts.items() if t])
+    feed = feed.withColumn("customer_id", F.when(F.col("transaction_id") == "R", "20").otherwise(account))
+    old = silver_rows(spark, [("A", DAY[1], 21, 5.0, "pending"), ("Y", DAY[1], 20, 5.0, "x"), ("Z", DAY[1], None, 5.0, "x")])
+    overwrite_table(spark, old, layers, layers.silver)
+    run_load_with_history(spark, layers, feed, "first")
+    for _ in range(2):
+        left = erase_customers(spark, layers, spark.createDataFrame([(20,), (20,), (None,)], "customer_id int"))
+        assert sorted(r.transaction_id for r in left.collect()) == ["C", "D", "E", "Z"]
+        assert spark.table(layers.name(layers.bronze)).count() == 3
+        assert spark.table(layers.name(layers.errors)).count() == 0 == rejects_so_far(spark, layers).count()
+        assert spark.table(layers.name(layers.gold_revenue)).first().transaction_count == 4
+    rows = spark.table(stored(spark, layers.name(layers.silver)).table)
+    assert rows.filter("transaction_id IN ('A', 'Y')").count() == 0

@@ -1,7 +1,10 @@
-"""The Parquet table store: replace, append, ensure, upsert, tags and failure safety."""
+"""Stored tables: replace, append, ensure, upsert, past states, tags and failure safety."""
 
 from __future__ import annotations
 
+import pathlib
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,10 +72,10 @@ def test_merge_upsert_replaces_inserts_keeps(spark, layers):
 @pytest.mark.parametrize("bad", [[("b", 1), ("b", 2)], [(None, 1)]], ids=["repeated", "null"])
 def test_merge_refuses_bad_keys_without_writing(spark, layers, bad):
     tables.overwrite_table(spark, spark.createDataFrame([("a", 1)], "k string, v int"), layers, "t")
-    before = tables.current_dir(spark, layers.name("t"))
+    before = tables.stored(spark, layers.name("t"))
     with pytest.raises(ValueError):
         tables.merge_upsert(spark, spark.createDataFrame(bad, "k string, v int"), layers, "t", key="k")
-    assert tables.current_dir(spark, layers.name("t")) == before
+    assert tables.stored(spark, layers.name("t")) == before
     assert [tuple(r) for r in spark.table(layers.name("t")).collect()] == [("a", 1)]
 
 
@@ -98,59 +101,69 @@ def test_row_counts_in_one_job(spark, layers):
     assert (row.x, row.y) == (3, 0)
 
 
-def test_bucketed_upsert_shuffles_only_the_batch(spark):
-    import os
+def files(spark, layers, table: str) -> list[str]:
+    """The Parquet files of a table's loads, as load/whole/file."""
+    place = spark.sql(f"DESCRIBE EXTENDED {tables.stored(spark, layers.name(table)).table}").filter("col_name = 'Location'").first()
+    root = pathlib.Path(place.data_type.removeprefix("file:"))
+    return [str(p.relative_to(root)) for p in root.rglob("*.parquet")]
 
-    from feedforge.tables import Layers
 
-    base = fresh_layers(spark, "bucketed")
-    layers = Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=4, key="k")
-    tables.ensure_namespace(spark, layers)
-    stored = spark.range(2000).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.col("id").alias("v"))
-    tables.overwrite_table(spark, stored, layers, "keyed")
-    batch = spark.range(1500, 2500).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.lit(-1).cast("long").alias("v"))
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        target = spark.table(layers.name("keyed"))
-        plan = target.join(batch.select("k"), "k", "left_anti")._jdf.queryExecution().executedPlan().toString()
-        merged = tables.merge_upsert(spark, batch, layers, "keyed", key="k")
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert merged.count() == 2500 and merged.filter("v = -1").count() == 1000
-    path = tables.current_dir(spark, layers.name("keyed"))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    assert len([f for f in os.listdir(local) if f.endswith(".parquet")]) <= 2 * 4
-
-
-def test_bucket_count_stays_with_the_table(spark):
-    from feedforge.tables import Layers, stored_bucketing
-
-    base = fresh_layers(spark, "buckets_kept")
-    first = Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=3, key="k")
-    tables.ensure_namespace(spark, first)
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    tables.overwrite_table(spark, rows, first, "keyed")
-    later = Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=11, key="k")
-    tables.merge_upsert(spark, spark.createDataFrame([("b", 20)], "k string, v int"), later, "keyed", key="k")
-    assert stored_bucketing(spark, first.name("keyed")) == (3, "k")
-    assert sorted(tuple(r) for r in spark.table(first.name("keyed")).collect()) == [("a", 1), ("b", 20)]
-
-
-def test_first_bucketed_write_makes_one_file_per_bucket_and_the_count_can_change(spark):
-    import os
-
-    base = fresh_layers(spark, "buckets_changed")
-    layers = tables.Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=3, key="id")
-    tables.ensure_namespace(spark, layers)
-    tables.overwrite_table(spark, spark.range(0, 1000, 1, 16), layers, "keyed")
+def test_an_upsert_writes_only_its_batch(spark, layers):
+    tables.overwrite_table(spark, spark.range(1000).select("id", F.lit("old").alias("v")), layers, "t")
+    before = files(spark, layers, "t")
+    merged = tables.merge_upsert(spark, spark.createDataFrame([(5, "new"), (5000, "new")], "id long, v string"), layers, "t", key="id")
+    assert merged.count() == 1001 and {r.id for r in merged.filter("v = 'new'").collect()} == {5, 5000}
+    added = set(files(spark, layers, "t")) - set(before)
+    assert set(before) < set(files(spark, layers, "t"))
+    rows = tables.stored(spark, layers.name("t"))
+    assert all(f.startswith(f"_load={rows.load}/_whole=false") for f in added)
+    assert spark.table(rows.table).filter(F.col("_load") == rows.load).count() == 2
+
+
+def test_a_load_that_stopped_before_it_was_shown_never_counts(spark, layers):
+    tables.overwrite_table(spark, spark.createDataFrame([("a", 1)], "k string, v int"), layers, "t")
+    rows = tables.stored(spark, layers.name("t"))
+    half = spark.createDataFrame([("a", 99), ("b", 99)], "k string, v int")
+    tables._add_rows(half, rows, rows.load + 1, False, "k")  # as if the process ended here
+    assert [tuple(r) for r in spark.table(layers.name("t")).collect()] == [("a", 1)]
+    out = tables.merge_upsert(spark, spark.createDataFrame([("c", 3)], "k string, v int"), layers, "t", key="k")
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("c", 3)]
+
 
-    def files() -> int:
-        folder = tables.current_dir(spark, layers.name("keyed")).removeprefix("file:")
-        return sum(f.endswith(".parquet") for f in os.listdir(folder))
+def test_past_states_and_clean_up(spark, layers):
+    def state(load):
+        return {r.k: r.v for r in tables.table_at(spark, layers, "t", load).collect()}
 
-    assert files() == 3
-    assert tables.change_buckets(spark, layers, "keyed", 5).count() == 1000
-    assert files() == 5 and tables.stored_bucketing(spark, layers.name("keyed")) == (5, "id")
-    assert tables.merge_upsert(spark, spark.range(990, 1010), layers, "keyed", key="id").count() == 1010
+    tables.overwrite_table(spark, spark.createDataFrame([("a", 1)], "k string, v int"), layers, "t")
+    for batch in ([("b", 2)], [("a", 3)], [("c", 4), ("b", 5)]):
+        tables.merge_upsert(spark, spark.createDataFrame(batch, "k string, v int"), layers, "t", key="k")
+    name = layers.name("t")
+    known = list(tables.loads(spark, tables.stored(spark, name)))
+    states = [{"a": 1}, {"a": 1, "b": 2}, {"a": 3, "b": 2}, {"a": 3, "b": 5, "c": 4}]
+    assert [state(load) for load in known] == states
+    for _ in range(2):  # the second clean-up finds nothing
+        tables.keep_latest(spark, layers, "t", keep=2)
+        assert list(tables.loads(spark, tables.stored(spark, name))) == known[2:]
+        assert [state(load) for load in known[2:]] == states[2:]
+    assert {r.k: r.v for r in spark.table(name).collect()} == states[-1]
+    tables.take_back_loads(spark, layers, "t", known[-1])
+    assert {r.k: r.v for r in spark.table(name).collect()} == states[2]
+    tables.keep_latest(spark, layers, "t", keep=1)
+    tables.merge_upsert(spark, spark.createDataFrame([("d", 6)], "k string, v int"), layers, "t", key="k")
+    assert {r.k: r.v for r in spark.table(name).collect()} == states[2] | {"d": 6}
+
+
+def test_reading_a_bucketed_table_needs_no_shuffle(spark):
+    base = fresh_layers(spark, "bucketed")
+    layers = tables.Layers(root=base.root, schema=base.schema, silver="keyed", silver_buckets=4, key="k")
+    tables.ensure_namespace(spark, layers)
+    rows = spark.range(0, 2000, 1, 16).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.col("id").alias("v"))
+    tables.overwrite_table(spark, rows, layers, "keyed")
+    assert len(files(spark, layers, "keyed")) == 4
+    batch = rows.filter("v >= 1500").withColumn("v", F.lit(-1).cast("long"))
+    merged = tables.merge_upsert(spark, batch, layers, "keyed", key="k")
+    assert merged.count() == 2000 and merged.filter("v = -1").count() == 500
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    more = replace(layers, silver_buckets=6)
+    assert tables.overwrite_table(spark, merged, more, "keyed").count() == 2000
+    assert len(files(spark, layers, "keyed")) == 6
