@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,26 @@ from pyspark.sql import functions as F
 from feedforge.llm.staging import staged
 
 #: Words that the model predicts in one step, and the least number of classes by spelling for all others.
-FREQUENT, CLASSES = 512, 64
+FREQUENT, CLASSES = 128, 64
 #: The model learns each word that occurs at least sqrt(tokens) / LEARNT times, so their number grows with the texts.
 LEARNT = 100
 #: Words looked up in every task are those that make up at least one in LOOKED_UP tokens.
 LOOKED_UP = 300_000
 #: Preceding words that a prediction sees, length of word vectors, positions per step, noise words.
 CONTEXT, WIDTH, BATCH, NOISE = 5, 24, 1024, 64
+#: Positions that follow each other in a step, so that they share the vectors of their contexts.
+STRETCH = 16
 #: The token after a text's last word. No word is empty.
 END = b""
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words at ASCII white space, with A-Z in lower case, then the end."""
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts in a row, with A-Z in lower case, and which text each comes from."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    owner = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+    flat = words.flatten().cast(pa.binary())
+    real = pc.not_equal(pc.binary_length(flat), 0)  # white space at the ends leaves empty ones
+    return flat.filter(real), owner[real.to_numpy(zero_copy_only=False)]
 
 
 def spelling_class(word: bytes, classes: int) -> int:
@@ -41,11 +47,11 @@ def spelling_class(word: bytes, classes: int) -> int:
 class Vocabulary:
     """Symbols are the ``frequent`` words that the model learns, then the rest of each class.
 
-    ``heads`` has what is predicted first for each symbol: itself, or its class. ``places`` says
-    where to find a word's symbol and count in ``symbols`` and ``counts``.
+    ``heads`` has what is predicted first for each symbol: itself, or its class. ``words`` are those
+    with an entry in ``symbols`` and ``counts``; the first is the end.
     """
 
-    places: dict[bytes, int]
+    words: pa.Array
     symbols: np.ndarray
     counts: np.ndarray
     frequent: int
@@ -55,31 +61,30 @@ class Vocabulary:
     tokens: int
     distinct: int
 
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Place of each word, or -1; symbol of each word; and the words without a place."""
-        find = self.places.get
-        places = np.array([find(w, -1) for w in words])
-        symbols, rare = self.symbols[places], np.flatnonzero(places < 0)
-        missing = [words[i] for i in rare.tolist()]
-        symbols[rare] = [self.frequent + spelling_class(w, len(self.class_mass)) for w in missing]
-        return places, symbols, missing
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """All tokens of some texts in a row: the place of each in ``words``, or -1, its symbol and its text.
+
+        The words without a place come last.
+        """
+        words, owner = split_words(texts)
+        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+        symbols, rare = self.symbols[places], places < 0
+        missing = words.filter(pa.array(rare))
+        endings = pc.binary_slice(missing, -3).dictionary_encode()
+        classes = np.array([self.frequent + spelling_class(e, len(self.class_mass)) for e in endings.dictionary.to_pylist()], np.int64)
+        symbols[rare] = classes[endings.indices.to_numpy()]
+        ends = np.searchsorted(owner, np.arange(len(texts)), "right")
+        return np.insert(places, ends, 0), np.insert(symbols, ends, self.symbols[0]), np.insert(owner, ends, np.arange(len(texts))), missing
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Occurrences of every token in all texts: word (binary) and n."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flushed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-
-        counts: Counter = Counter()
         for batch in rows:
-            for text in batch["text"]:
-                counts.update(tokens(text.as_py()))
-                if len(counts) > 500_000:
-                    yield flushed()
-                    counts = Counter()
-        yield flushed()
+            found = split_words(batch["text"])[0].value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([len(batch)])], ["word", "n"])
 
     return docs.select("text").mapInArrow(batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -104,7 +109,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     single = min(FREQUENT, len(frequent))
     heads = [i if i < single else single + spelling_class(w, classes) for i, w in enumerate(frequent)]
     return Vocabulary(
-        {w: i for i, w in enumerate(known)}, np.array(symbols), np.array(list(known.values())), len(frequent), np.concatenate((list(frequent.values()), per_class[:, 0])),
+        pa.array(list(known), pa.binary()), np.array(symbols), np.array(list(known.values())), len(frequent), np.concatenate((list(frequent.values()), per_class[:, 0])),
         np.concatenate((heads, single + np.arange(classes))), per_class[:, 0] + 0.5 * (per_class[:, 1] + 1), total, distinct,
     )
 
@@ -141,19 +146,22 @@ class LogBilinearModel:
         parts = np.split(rows.astype(np.float32), np.cumsum([len(v) for v in self.values])[:-1])
         self.values = [np.ascontiguousarray(p[:, : v.shape[1]]) for p, v in zip(parts, self.values)]
 
-    def contexts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """All symbols of some texts in a row, and the CONTEXT symbols before each in its own text."""
+    def line(self, texts: list[np.ndarray]) -> np.ndarray:
+        """All symbols of some texts in a row, with CONTEXT empty places before each text."""
         blank = np.full(CONTEXT, self.size)
-        line = np.concatenate([x for text in texts for x in (blank, text)])
-        places = np.flatnonzero(line < self.size)
-        return line[places], line[places[:, None] - np.arange(1, CONTEXT + 1)]
+        return np.concatenate([x for text in texts for x in (blank, text)])
 
-    def mixed(self, before: np.ndarray) -> np.ndarray:
-        """The weighted sum of the vectors of some contexts, and a last column of ones."""
-        vectors, weights = self.values[:2]
-        mix = np.ones((len(before), WIDTH + 1), np.float32)
-        mix[:, :WIDTH] = sum(vectors[place] * w for w, place in zip(weights, before.T))
-        return mix
+    def predicted(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For stretches [row, place] of a line: the vectors, which places hold a symbol to predict, and the mixes.
+
+        The first CONTEXT places of a stretch only serve as context. A mix is the weighted sum of the
+        vectors before a symbol, and a last column of ones.
+        """
+        vectors, count = self.values[0][stretches], stretches.shape[1] - CONTEXT
+        real = stretches[:, CONTEXT:] < self.size
+        mixes = np.ones((*real.shape, WIDTH + 1), np.float32)
+        mixes[:, :, :WIDTH] = sum(vectors[:, CONTEXT - back : CONTEXT - back + count] * w for back, w in enumerate(self.values[1], 1))
+        return vectors, real, mixes[real]
 
     def train(self, texts: Iterator[np.ndarray], rate: float = 0.15) -> int:
         """One pass of noise-contrastive estimation over the texts; returns the symbols seen.
@@ -184,28 +192,34 @@ class LogBilinearModel:
             outputs, offset = self.values[2 + level], offsets[level]
             drawn = np.minimum(np.searchsorted(sums[level], rng.random(NOISE), "right"), len(offset) - 1)
             own, noise = outputs[right], outputs[drawn]
-            true = 1 / (1 + np.exp(np.clip((mix * own).sum(axis=1) - offset[right], -30, 30)))
-            false = -1 / (1 + np.exp(-np.clip(mix @ noise.T - offset[drawn], -30, 30)))
+            with np.errstate(over="ignore"):  # the share is then 0
+                true = 1 / (1 + np.exp((mix * own).sum(axis=1) - offset[right]))
+                false = -1 / (1 + np.exp(offset[drawn] - mix @ noise.T))
             return (true[:, None] * own + false @ noise)[:, :WIDTH], np.concatenate((right, drawn)), np.vstack((true[:, None] * mix, false.T @ mix))
 
-        def step(right: np.ndarray, before: np.ndarray) -> None:
-            vectors, weights = self.values[:2]
-            mix, deep = self.mixed(before), np.flatnonzero(right >= self.single)
+        def step(stretches: np.ndarray) -> None:
+            vectors, real, mix = self.predicted(stretches)
+            right = stretches[:, CONTEXT:][real]
+            deep = np.flatnonzero(right >= self.single)
             pull, *first = contrast(0, mix, self.heads[right])
             more, *second = contrast(1, mix[deep], right[deep] - self.single)
             pull[deep] += more
-            slopes = np.vstack([pull * w for w in weights])
-            turns = np.array([(pull * vectors[place]).sum(axis=0) for place in before.T])
-            add(0, before.T.ravel(), slopes, len(right))
+            pulls, slopes = np.zeros((*real.shape, WIDTH), np.float32), np.zeros_like(vectors)
+            pulls[real], turns = pull, np.empty((CONTEXT, WIDTH), np.float32)
+            for back, w in enumerate(self.values[1], 1):
+                seen_by = slice(CONTEXT - back, CONTEXT - back + real.shape[1])
+                slopes[:, seen_by] += pulls * w
+                turns[back - 1] = np.einsum("ijk,ijk->k", pulls, vectors[:, seen_by])
+            add(0, stretches.ravel(), slopes.reshape(-1, WIDTH), len(right))
             add(1, np.arange(CONTEXT), turns, len(right))
             add(2, *first, len(right))
             add(3, *second, len(right))
 
         def steps() -> None:
-            right, before = self.contexts(held)
-            order = rng.permutation(len(right))
-            for at in range(0, len(order), BATCH):
-                step(right[order[at : at + BATCH]], before[order[at : at + BATCH]])
+            line = np.append(self.line(held), np.full(STRETCH, self.size))
+            starts = rng.permutation(np.arange(0, len(line) - CONTEXT - STRETCH + 1, STRETCH))
+            for at in range(0, len(starts), BATCH // STRETCH):
+                step(line[starts[at : at + BATCH // STRETCH, None] + np.arange(CONTEXT + STRETCH)])
 
         for text in texts:
             held.append(text)
@@ -221,12 +235,14 @@ class LogBilinearModel:
         """Normalised log10 probability of every symbol of some texts, in a row."""
         _, _, outputs, inner = self.values
         layer, ones = np.ascontiguousarray(outputs.T), np.ones(len(outputs), np.float32)
-        right, before = self.contexts(texts)
+        line = self.line(texts)
+        right = line[line < self.size]
         heads, mixes = self.heads[right], np.empty((len(right), WIDTH + 1), np.float32)
-        found = np.empty(len(right))
-        for at in range(0, len(right), 512):  # so few that their scores stay in the processor's cache
-            part = slice(at, at + 512)
-            mixes[part] = mix = self.mixed(before[part])
+        found, done = np.empty(len(right)), 0
+        for at in range(0, len(line) - CONTEXT, 512):  # so few that their scores stay in the processor's cache
+            mix = self.predicted(line[None, at : at + CONTEXT + 512])[2]
+            part = slice(done, done := done + len(mix))
+            mixes[part] = mix
             scores = mix @ layer
             own = scores[np.arange(len(scores)), heads[part]]
             with np.errstate(over="ignore", divide="ignore"):
@@ -260,7 +276,13 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
         words = shared.value
         local = LogBilinearModel(words)
         start = local.rows()
-        seen = local.train(words.look_up(tokens(t.as_py()))[1] for batch in rows for t in batch["text"])
+
+        def texts() -> Iterator[np.ndarray]:
+            for batch in rows:
+                _, symbols, owner, _ = words.look_up(batch["text"])
+                yield from np.split(symbols, np.flatnonzero(np.diff(owner)) + 1) if len(symbols) else ()
+
+        seen = local.train(texts())
         end = local.rows()
         changed = np.flatnonzero((start != end).any(axis=1))
         for part in np.split(changed, np.flatnonzero(np.diff(changed // block)) + 1):
@@ -319,33 +341,31 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         log_counts = np.append(np.log10(vocabulary.counts + 0.5), 0.0)  # the last for words to be looked up
         row_id = TaskContext.get().partitionId() << 40
         for batch in rows:
-            for first in range(0, batch.num_rows, 64):
-                part = batch.slice(first, 64)
-                found = [vocabulary.look_up(tokens(t.as_py())) for t in part["text"]]
-                chances = np.split(model.log_chances([f[1] for f in found]), np.cumsum([len(f[1]) for f in found])[:-1])
-                out = []
-                for doc_id, (places, line, missing), chance in zip(part["doc_id"].to_pylist(), found, chances):
-                    logs, rare = log_counts[places], Counter(missing)
-                    held = int((vocabulary.counts[places[places >= 0]] > 0).sum())
-                    out.append((
-                        row_id, doc_id, len(line), held, logs.sum(),
-                        chance.sum() + logs[line >= start].sum() - mass[line].sum(), list(rare), list(rare.values()),
-                    ))
-                    row_id += 1
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-
-    kinds = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.binary()), pa.list_(pa.int64())]
-    names = ["row_id", "doc_id", "n_tokens", "found", "base", "model", "rare", "times"]
-    schema = "row_id long, doc_id long, n_tokens long, found long, base double, model double, rare array<binary>, times array<long>"
+            places, line, owner, missing = vocabulary.look_up(batch["text"])
+            bounds, count = np.searchsorted(owner, np.arange(len(batch) + 1)), len(batch)
+            chances = np.empty(len(line))
+            for first in range(0, count, 64):
+                part = bounds[first : first + 65]
+                chances[part[0] : part[-1]] = model.log_chances(np.split(line[part[0] : part[-1]], part[1:-1] - part[0]))
+            logs, known = log_counts[places], np.append(vocabulary.counts, 0)[places] > 0
+            sums = [np.bincount(owner, w, count) for w in (known, logs, chances + np.where(line >= start, logs, 0) - mass[line])]
+            words = np.append(0, np.cumsum(np.bincount(owner[places < 0], minlength=count)))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(row_id, row_id + count)), batch["doc_id"], pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)),
+                pa.array(sums[1]), pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(words, pa.int32()), missing),
+            ], names)
+            row_id += count
+
+    names = ["row_id", "doc_id", "n_tokens", "found", "base", "model", "rare"]
+    schema = "row_id long, doc_id long, n_tokens long, found long, base double, model double, rare array<binary>"
     scored = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, schema), "text-scores")
 
-    rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row_id", F.col("w.rare").alias("word"), "w.times")
+    rare = scored.select("row_id", F.explode("rare").alias("word"))
     looked_up = rare.join(counts, "word", "left").groupBy("row_id").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) * F.col("times")).alias("more"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("also"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"), F.count("n").alias("also")
     )
     more, scale = F.coalesce("more", F.lit(0.0)), float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
-    return scored.drop("rare", "times").join(looked_up, "row_id", "left").select(
+    return scored.drop("rare").join(looked_up, "row_id", "left").select(
         "doc_id", "n_tokens", (F.col("found") + F.coalesce("also", F.lit(0))).alias("n_known"), F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * scale).alias("base_score"), (F.col("model") + more).alias("score"),
     )

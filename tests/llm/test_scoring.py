@@ -17,7 +17,7 @@ STYLES = ["north ice wolf snow bear pine frost".split(), "reef palm crab sand sh
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     """Made-up texts, each in one of two vocabularies, with rare words among them."""
-    rng, found = random.Random(3), [None, "", " \n", "NORTH north ünseen", "x" * 3000]
+    rng, found = random.Random(3), [None, "", " \n", "NORTH north ünseen", "x" * 3000, " a\x0b\x0cb\u00a0c\x1cd\u2003É \t"]
     for _ in range(1500):
         words = rng.choice(STYLES)
         found.append(" ".join(rng.choice(words) if rng.random() < 0.9 else f"{rng.choice(words)}{rng.randrange(900)}" for _ in range(rng.randrange(5, 60))))
@@ -29,7 +29,7 @@ def test_scores_beat_word_frequency_and_match_plain_counts(spark, monkeypatch, t
     monkeypatch.setattr(scoring, "FREQUENT", 12)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n long").repartition(4)
     found = {r["doc_id"]: r for r in scoring.score_texts(docs, docs.filter("doc_id % 5 <> 1")).collect()}
-    split = [(t or "").lower().split() + [""] for t in texts]
+    split = [[w.decode() for w in (t or "").encode().lower().split()] + [""] for t in texts]
     counts = Counter(w for i, words in enumerate(split) if i % 5 != 1 for w in words)
     total = counts.total()
     for i, words in enumerate(split):
