@@ -84,3 +84,57 @@ def customer_retention(silver: DataFrame) -> DataFrame:
         "active_customers",
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
     )
+
+
+def category_affinity(silver: DataFrame) -> DataFrame:
+    """Which categories the same accounts buy, and how much more often than by chance.
+
+    One row per ordered pair of different categories that some account bought both of. Accounts with the
+    same set of categories are counted together before any pairs are formed, so the pairs depend on the
+    number of different sets, not of accounts. Rows without an account or category are left out.
+    """
+    bought = silver.filter("customer_id IS NOT NULL AND category IS NOT NULL").groupBy("customer_id")
+    sets = bought.agg(F.array_sort(F.collect_set("category")).alias("_set")).groupBy("_set").agg(F.count(F.lit(1)).alias("accounts"))
+    single = sets.select(F.explode("_set").alias("category"), "accounts").groupBy("category").agg(F.sum("accounts").alias("category_accounts"))
+    pairs = (
+        sets.select(F.explode("_set").alias("category"), "_set", "accounts")
+        .select("category", F.explode("_set").alias("other_category"), "accounts")
+        .filter("category <> other_category")
+        .groupBy("category", "other_category")
+        .agg(F.sum("accounts").alias("both_accounts"))
+    )
+    other = single.toDF("other_category", "other_accounts")
+    everyone = sets.agg(F.sum("accounts").alias("everyone"))  # one row
+    confidence = F.col("both_accounts") / F.col("category_accounts")
+    return pairs.join(single, "category").join(other, "other_category").join(F.broadcast(everyone)).select(
+        "category", "other_category", "category_accounts", "both_accounts", confidence.alias("confidence"),
+        (confidence * F.col("everyone") / F.col("other_accounts")).alias("lift"),
+    )
+
+
+def daily_buyers(silver: DataFrame) -> DataFrame:
+    """A summary per event date: rows, and a sketch of the accounts that bought, of at most 16 KB.
+
+    Sketches of any dates can be merged, so summaries can be stored as days close and be combined later.
+    """
+    known = silver.filter("event_date IS NOT NULL AND customer_id IS NOT NULL")
+    return known.groupBy("event_date").agg(
+        F.hll_sketch_agg("customer_id", 14).alias("buyers"), F.count(F.lit(1)).alias("transaction_count")
+    )
+
+
+def buyers_in_periods(daily: DataFrame) -> DataFrame:
+    """Different accounts on each date, in the 30 days that end with it, and up to it, from ``daily_buyers``.
+
+    The counts are estimates, usually within 1 %. The window sees one small row per calendar date.
+    """
+    day = F.unix_date("event_date")
+    month = Window.orderBy(day).rangeBetween(-29, 0)
+    so_far = Window.orderBy(day).rangeBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "event_date",
+        F.hll_sketch_estimate("buyers").alias("buyers_1_day"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(month)).alias("buyers_30_days"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far)).alias("buyers_to_date"),
+        "transaction_count",
+    )

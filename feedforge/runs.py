@@ -21,7 +21,7 @@ from feedforge.functions.parsing import (
     utc_date,
 )
 from feedforge.functions.rules import error_reason as reason_of, missing_key, negative_amount
-from feedforge.operators import audits, cleanse, customers, history, quality, summaries
+from feedforge.operators import audits, cleanse, customers, history, quality, refunds, summaries
 from feedforge.operators.clock import run_started
 from feedforge.plans.declarative import run_full_refresh
 from feedforge.plans.erasure import erase_customers as erase
@@ -396,6 +396,31 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_retention(merge_upsert(spark, tables_dir))
 
 
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale that each negative amount of the feed refunds, over Silver with the feed merged in."""
+    negative = cleanse.standardize_and_cast(_feed(spark, tables_dir).filter(negative_amount()))
+    return refunds.match_refunds(negative, merge_upsert(spark, tables_dir))
+
+
+def buyers_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different buyers per day, in 30 days and to date, from one stored summary per date."""
+    layers = fresh_layers(spark, "buyers")
+    ensure_namespace(spark, layers)
+    daily = customers.daily_buyers(merge_upsert(spark, tables_dir))
+    return customers.buyers_in_periods(replace_table(spark, daily, layers, "buyers_by_date"))
+
+
+def category_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories bought by the same accounts in stored Silver."""
+    return customers.category_affinity(_prior(spark, tables_dir))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue in the reports after every landing month, and how it changed."""
+    months = _feed(spark, tables_dir).select(_landing_month()).distinct().collect()
+    return history.revenue_restatements(transaction_history(spark, tables_dir), sorted(m for (m,) in months))
+
+
 def _landing_month() -> Column:
     return F.trunc(utc_date(F.col("landed_at")), "month")
 
