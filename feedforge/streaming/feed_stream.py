@@ -9,6 +9,7 @@
   arrive. Of rows that rank equal, the first written one stays, so a micro-batch that is applied
   twice changes nothing.
 * Gold is rebuilt from Silver after each Silver upsert.
+* ``drop_repeats`` keeps repeated records and redelivered files out of any of them.
 """
 
 from __future__ import annotations
@@ -66,6 +67,16 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def drop_repeats(stream: DataFrame, delay: str = "1 day") -> DataFrame:
+    """The stream without rows that equal an earlier one in every column, NULL equal to NULL.
+
+    Repeats share their landing time, so rows are only remembered until files that landed ``delay``
+    later have come. What the stream remembers depends on how much lands in that time, not on its length.
+    Files must come in about the order they landed: rows that come later than ``delay`` are left out.
+    """
+    return stream.withWatermark("landed_at", delay).dropDuplicates(FEED_SCHEMA.fieldNames())
+
+
 def start_bronze_append(
     stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
