@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,6 @@ from feedforge.llm.staging import staged
 #: N-grams of 1 to LONGEST characters are hashed to 2**FEATURE_BITS features.
 LONGEST, FEATURE_BITS = 3, 15
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +53,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         features, values = weighted(text, self.idf)
         chances = softmax(values @ self.weights[features] / self.temperature)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.staging import staged
+from feedforge.llm.staging import is_key, numbered, staged
 
 #: Length of the shortest repeat, and of the substrings that anchor it.
 LENGTH, ANCHOR = 100, 32
@@ -219,9 +219,14 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     judged on the input, may overlap, and never cross documents. Per row of ``docs``: doc_id,
     n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256, the digest of the bytes
     left; with ``with_text`` also kept, those bytes. Null texts count as empty; texts under 100
-    bytes lose nothing; an empty table gives no rows. Rows that repeat a doc_id count as one
-    document, of which nothing is removed for the sake of its own copies.
+    bytes lose nothing; an empty table gives no rows. Rows that repeat a doc_id are documents of their
+    own that follow each other in the order of their texts; rows without one come last.
     """
+    if not is_key(docs, "doc_id"):
+        rows = numbered(docs.select("doc_id", "text"), "doc_id", "text")
+        found = remove_repeats(rows.select(F.col("_number").alias("doc_id"), "text"), with_text)
+        ids = rows.select(F.col("doc_id").cast("long").alias("_id"), "_number")
+        return found.join(ids, found["doc_id"] == ids["_number"]).select(F.col("_id").alias("doc_id"), *found.columns[1:])
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     again = _stretches(texts, located=False).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     seen = staged(_stretches(texts, located=True).join(staged(again, "repeat-anchors"), "anchor"), "repeat-stretches")

@@ -25,6 +25,8 @@ LOOKED_UP = 300_000
 CONTEXT, WIDTH, BATCH, NOISE = 5, 24, 1024, 64
 #: Positions that follow each other in a step, so that they share the vectors of their contexts.
 STRETCH = 16
+#: Tokens that are scored together, but for longer texts.
+TOGETHER = 150_000
 #: The token after a text's last word. No word is empty.
 END = b""
 
@@ -173,17 +175,13 @@ class LogBilinearModel:
         squares = [np.full_like(v, 1e-2) for v in self.values]
         offsets = [np.log(NOISE * n).astype(np.float32) for n in self.noise]
         sums = [np.cumsum(n) for n in self.noise]
-        marks = np.empty(self.size + 1, int)
 
         def add(which: int, at: np.ndarray, slopes: np.ndarray, count: int) -> None:
             """Move the rows ``at`` of a table, which may recur, along the slopes."""
-            value, square, width = self.values[which], squares[which], slopes.shape[1]
-            marks[at] = np.arange(len(at))
-            own = marks[at]
-            met = own == np.arange(len(at))
-            line, rows = (np.cumsum(met) - 1)[own], at[met]
-            slope = np.bincount((line[:, None] * width + np.arange(width)).ravel(), slopes.ravel(), len(rows) * width).reshape(-1, width)
-            slope = (slope / count**0.5).astype(np.float32)
+            value, square, order = self.values[which], squares[which], np.argsort(at, kind="stable")
+            line = at[order]
+            first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
+            rows, slope = line[first], np.add.reduceat(slopes[order], first, axis=0) / np.float32(count**0.5)
             square[rows] = total = square[rows] + slope**2
             value[rows] += rate * slope / np.sqrt(total)
 
@@ -193,8 +191,10 @@ class LogBilinearModel:
             drawn = np.minimum(np.searchsorted(sums[level], rng.random(NOISE), "right"), len(offset) - 1)
             own, noise = outputs[right], outputs[drawn]
             with np.errstate(over="ignore"):  # the share is then 0
-                true = 1 / (1 + np.exp((mix * own).sum(axis=1) - offset[right]))
-                false = -1 / (1 + np.exp(offset[drawn] - mix @ noise.T))
+                true = 1 / (1 + np.exp(np.einsum("ij,ij->i", mix, own) - offset[right]))
+                false = mix @ noise.T
+                np.exp(np.subtract(offset[drawn], false, out=false), out=false)
+                np.divide(-1, np.add(false, 1, out=false), out=false)
             return (true[:, None] * own + false @ noise)[:, :WIDTH], np.concatenate((right, drawn)), np.vstack((true[:, None] * mix, false.T @ mix))
 
         def step(stretches: np.ndarray) -> None:
@@ -234,7 +234,7 @@ class LogBilinearModel:
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """Normalised log10 probability of every symbol of some texts, in a row."""
         _, _, outputs, inner = self.values
-        layer, ones = np.ascontiguousarray(outputs.T), np.ones(len(outputs), np.float32)
+        layer = np.ascontiguousarray(outputs.T)
         line = self.line(texts)
         right = line[line < self.size]
         heads, mixes = self.heads[right], np.empty((len(right), WIDTH + 1), np.float32)
@@ -243,28 +243,29 @@ class LogBilinearModel:
             mix = self.predicted(line[None, at : at + CONTEXT + 512])[2]
             part = slice(done, done := done + len(mix))
             mixes[part] = mix
-            scores = mix @ layer
-            own = scores[np.arange(len(scores)), heads[part]]
-            with np.errstate(over="ignore", divide="ignore"):
-                total = np.log(np.exp(scores) @ ones)
-            if not np.isfinite(total).all():  # beyond what a float holds without moving the largest to 0
-                top = scores.max(axis=1)
-                total = top + np.log(np.exp(scores - top[:, None]) @ ones)
-            found[part] = own - total
+            found[part] = _log_shares(mix @ layer, heads[part])
         deep = np.flatnonzero(right >= self.single)
         deep = deep[np.argsort(heads[deep], kind="stable")]
         edges = np.searchsorted(heads[deep], self.single + np.arange(len(self.bounds)))
         for kind in np.flatnonzero(np.diff(edges)).tolist():
-            layer = inner[self.members[self.bounds[kind] : self.bounds[kind + 1]]].T
-            for at in range(edges[kind], edges[kind + 1], 2048):
-                part = deep[at : min(at + 2048, edges[kind + 1])]
-                scores = mixes[part] @ layer
-                scores -= scores.max(axis=1, keepdims=True)
-                own = scores[np.arange(len(part)), self.rank[right[part] - self.single]]
-                found[part] += own - np.log(np.exp(scores).sum(axis=1))
+            layer = np.ascontiguousarray(inner[self.members[self.bounds[kind] : self.bounds[kind + 1]]].T)
+            for at in range(edges[kind], edges[kind + 1], 512):
+                part = deep[at : min(at + 512, edges[kind + 1])]
+                found[part] += _log_shares(mixes[part] @ layer, self.rank[right[part] - self.single])
         return found / np.log(10)
 
 
+def _log_shares(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Per row of ``scores``, the log of the share that the entry ``own`` has in the sum of all exponentials."""
+    chosen = scores[np.arange(len(scores)), own]
+    with np.errstate(over="ignore", divide="ignore"):
+        total = np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
+    if not np.isfinite(total).all():  # beyond what a float holds without moving the largest to 0
+        top = scores.max(axis=1)
+        total = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    return chosen - total
+
+
 def train_model(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     """Train on every text: a model per partition from one start. Each row of parameters is averaged
     over the partitions that changed it, by the tokens seen."""
@@ -344,8 +345,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             places, line, owner, missing = vocabulary.look_up(batch["text"])
             bounds, count = np.searchsorted(owner, np.arange(len(batch) + 1)), len(batch)
             chances = np.empty(len(line))
-            for first in range(0, count, 64):
-                part = bounds[first : first + 65]
+            ends = np.unique(np.searchsorted(bounds, np.arange(0, len(line) + TOGETHER, TOGETHER)).clip(0, count))
+            for part in [bounds[a : b + 1] for a, b in zip(ends, ends[1:])]:
                 chances[part[0] : part[-1]] = model.log_chances(np.split(line[part[0] : part[-1]], part[1:-1] - part[0]))
             logs, known = log_counts[places], np.append(vocabulary.counts, 0)[places] > 0
             sums = [np.bincount(owner, w, count) for w in (known, logs, chances + np.where(line >= start, logs, 0) - mass[line])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedforge.workspace import fresh_dir
 
@@ -25,3 +26,15 @@ def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     ids = dropped.selectExpr("doc_id AS _dropped_id").distinct()
     return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
+
+
+def is_key(rows: DataFrame, name: str) -> bool:
+    """Whether every row has a value of its own in the column ``name``."""
+    counts = rows.groupBy(name).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter((F.col("_n") > 1) | F.col(name).isNull()).isEmpty()
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows with a ``_number`` of their own that rises with ``order``; nulls come last."""
+    ranked = rows.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return staged(ranked.withColumn("_number", F.monotonically_increasing_id()), "numbered-rows")

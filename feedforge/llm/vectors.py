@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm.components import connected_components
-from feedforge.llm.staging import staged
+from feedforge.llm.staging import is_key, numbered, staged
 
 #: Hash tables, rotated copies hashed together in each, and coordinates probed per copy.
 TABLES, FUNCTIONS, PROBES = 12, 2, 2
@@ -89,12 +89,18 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataF
     least ``cosine``. n_links counts the others linked directly, component_id is the smallest
     vec_id reachable over links, the vector's own included, and kept marks the rows that equal it.
     Vectors that are null, zero or hold null or non-finite components, and vectors of different
-    lengths, are never linked. Rows that repeat a vec_id count as separate vectors. An empty table
+    lengths, are never linked. Rows that repeat a vec_id, or have none, count as separate vectors. An empty table
     gives no rows.
 
     Equal vectors are compared once. A bucket with many different vectors is cut into blocks that
     are compared pair by pair in separate tasks, and each task returns sums and roots, not pairs.
     """
+    if not is_key(embeddings, "vec_id"):
+        vectors = numbered(embeddings.select("vec_id", "embedding"), "vec_id")
+        found = near_duplicate_vectors(vectors.select(F.col("_number").alias("vec_id"), "embedding"), cosine)
+        own, first = vectors.select("_number", "vec_id"), vectors.select(F.col("_number").alias("component_id"), F.col("vec_id").alias("_first"))
+        named = found.withColumnRenamed("vec_id", "_number").join(own, "_number").join(first, "component_id")
+        return named.select("vec_id", "n_links", F.col("_first").alias("component_id"), F.col("vec_id").eqNullSafe(F.col("_first")).alias("kept"))
     size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     usable = F.coalesce((size > 0) & (size < float("inf")), F.lit(False))  # null and NaN are not
     same = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit("again"), "embedding").alias("h2")]

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -229,7 +230,9 @@ def test_texts_without_letters_and_models_without_languages(docs, nothing):
     model = language.fit(docs)
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, model).collect()}
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
-    assert {i for i, lang in found.items() if lang == "und"} == {i for i, t in texts.items() if not re.search(r"[^\W\d_]", t or "")}
+    assert {i for i, lang in found.items() if lang == "und"} == {i for i, t in texts.items() if not regex.search(r"\p{L}", t or "")}
+    signs = docs.sparkSession.createDataFrame([(0, "½ ² ① Ⅷ 7_"), (1, "½ ª"), (2, "漢")], "doc_id long, text string")
+    assert {r["doc_id"] for r in language.identify(signs, model).collect() if r["lang_pred"] == "und"} == {0}
     kept = without_ids(docs, language.without_language(docs, model))
     assert kept.columns == docs.columns and kept.count() == sum(v != "und" for v in found.values())
 

@@ -57,5 +57,13 @@ def test_long_texts_are_scanned_in_blocks(monkeypatch):
     assert set(whole[0]) == set(blocks[0]) and whole[2].sum() == blocks[2].sum() == 2901
 
 
+def test_rows_that_repeat_an_id_or_have_none(spark):
+    texts = sorted("".join(random.Random(i).choices("abcd", k=300)) for i in range(3))
+    rows = [(7, texts[2]), (7, texts[0]), (7, texts[0]), (8, texts[0] + texts[1]), (None, texts[1]), (None, texts[2] + "!")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = sorted((r["doc_id"] is None, r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in found)
+    assert removed == [(False, 7, 300, 0), (False, 7, 300, 0), (False, 7, 300, 300), (False, 8, 600, 300), (True, 0, 300, 300), (True, 0, 301, 300)]
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

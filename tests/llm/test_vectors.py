@@ -40,6 +40,15 @@ def test_links_and_groups_match_all_cosines(spark, monkeypatch, block):
     assert len({found[i]["component_id"] for i in range(300, 370)}) == 1
 
 
+def test_vectors_that_share_an_id_are_told_apart(spark):
+    rng = np.random.default_rng(1)
+    one, two = (np.float32(rng.standard_normal(48)).tolist() for _ in range(2))
+    rows = [(5, one), (5, two), (6, one), (7, two), (8, two), (None, one)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    links = sorted((r["vec_id"] is None, r["vec_id"] or 0, r["n_links"], r["component_id"], r["kept"]) for r in found)
+    assert links == [(False, 5, 2, 5, True), (False, 5, 2, 5, True), (False, 6, 2, 5, False), (False, 7, 2, 5, False), (False, 8, 2, 5, False), (True, 0, 2, 5, False)]
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.near_duplicate_vectors(empty).collect() == []
