@@ -38,6 +38,24 @@ def test_links_and_groups_match_all_cosines(spark, monkeypatch, block):
     for i, r in found.items():
         assert r["component_id"] <= i and r["kept"] == (r["component_id"] == i)
     assert len({found[i]["component_id"] for i in range(300, 370)}) == 1
+    if sum(r["n_links"] for r in found.values()) == close.sum():  # every link found, so the groups must be those of all cosines
+        groups = np.arange(len(good))
+        for _ in good:
+            groups = np.minimum(groups, np.where(close, groups, len(good)).min(axis=1))
+        assert {i: found[i]["component_id"] for i in good} == {i: good[g] for i, g in zip(good, groups)}
+
+
+def test_crowd_of_close_vectors_is_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 100)
+    rng = np.random.default_rng(4)
+    crowd = rng.standard_normal(48) + rng.standard_normal((1500, 48)) * 0.1
+    table = spark.createDataFrame([(i, np.float32(v).tolist()) for i, v in enumerate(crowd)], "vec_id long, embedding array<float>")
+    units = np.float32(crowd).astype(float)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    keys = vectors.buckets(units)
+    links = [sum(bool(set(keys[i]) & set(keys[j])) for j in np.flatnonzero(units @ units[i] >= 0.95) if j != i) for i in range(0, 1500, 50)]
+    found = vectors.near_duplicate_vectors(table).filter("vec_id % 50 = 0").orderBy("vec_id").collect()
+    assert [r["n_links"] for r in found] == links and {r["component_id"] for r in found} == {0}
 
 
 def test_vectors_that_share_an_id_are_told_apart(spark):
