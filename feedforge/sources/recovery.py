@@ -60,8 +60,8 @@ def object_at(text: str, start: int) -> tuple[dict[str, str | None], int]:
     raise ValueError(f"no JSON object at {start}")
 
 
-def json_records(text: str) -> Iterator[list[str | None]]:
-    """The raw fields of each JSON object in a text, whatever stands between the objects.
+def json_objects(text: str) -> Iterator[tuple[dict[str, str | None], int, int]]:
+    """The members of each JSON object in a text, and where it begins and ends.
 
     Reading goes on behind each object; a brace that begins no valid object is skipped, and so are
     objects with none of the raw fields.
@@ -74,10 +74,16 @@ def json_records(text: str) -> Iterator[list[str | None]]:
             behind = at + 1
         else:
             if not members.keys().isdisjoint(RAW_FIELDS):
-                yield [members.get(field) for field in RAW_FIELDS]
+                yield members, at, behind
         at = text.find("{", behind)
 
 
+def json_records(text: str) -> Iterator[list[str | None]]:
+    """The raw fields of each JSON object in a text, whatever stands between the objects."""
+    for members, _, _ in json_objects(text):
+        yield [members.get(field) for field in RAW_FIELDS]
+
+
 def csv_records(text: str) -> Iterator[list[str | None]]:
     """The raw fields of each line of a CSV text that isn't blank; empty fields are NULL.
 
@@ -114,13 +120,13 @@ def recovered_records(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
                 for content in batch["content"]:
                     each = records(content.as_py().decode("utf-8-sig", "replace"))
                     while chunk := list(islice(each, BATCH)):
-                        yield pa.RecordBatch.from_arrays([pa.array(map(_storable, c), pa.string()) for c in zip(*chunk)], RAW_FIELDS)
+                        yield pa.RecordBatch.from_arrays([pa.array(map(storable, c), pa.string()) for c in zip(*chunk)], RAW_FIELDS)
 
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
         found = found.union(files.select("content").mapInArrow(batches, RAW_SCHEMA))
     return found
 
 
-def _storable(value: str | None) -> str | None:
+def storable(value: str | None) -> str | None:
     """A text without the lone surrogates that JSON escapes can write and UTF-8 can't."""
     return value if value is None or value.isascii() else value.encode("utf-8", "replace").decode()
