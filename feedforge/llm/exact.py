@@ -86,3 +86,25 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One row of each set of equal texts, the one that ``deduplicate`` keeps; columns unchanged.
+
+    Rows that share a doc_id are told apart by their texts. Rows that repeat both are reduced to one of
+    them; only such rows are shuffled with their texts.
+    """
+    decided = deduplicate(docs).select("doc_id", "text_sha256", "kept", "group_size").filter("group_size > 1")
+    counted = staged(decided.groupBy("doc_id", "text_sha256", "kept").agg(F.count(F.lit(1)).alias("times")), "copies")
+    digest = F.lower(F.hex(text_digest(docs["text"])))
+
+    def of(rows: DataFrame) -> tuple[DataFrame, Column]:
+        own = rows.select(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_digest"))
+        return own, docs["doc_id"].eqNullSafe(own["_copy_id"]) & (digest == own["_copy_digest"])
+
+    repeated = counted.filter("kept AND times > 1")
+    if repeated.isEmpty():
+        return docs.join(*of(counted.filter("NOT kept")), "left_anti")
+    once = docs.join(*of(counted.filter("NOT kept OR times > 1")), "left_anti")
+    again = docs.join(*of(repeated), "left_semi").withColumn("_copy_digest", digest)
+    return once.unionByName(again.dropDuplicates(["doc_id", "_copy_digest"]).drop("_copy_digest"))

@@ -16,6 +16,9 @@ GNU_HEADER = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
     "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 )
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 3.0 Unported License."
+#: Licences whose tag in a source file's header has at least as many words as a shingle.
+TAGGED = "Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 EPL-2.0 MPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later AGPL-3.0-only AGPL-3.0-or-later CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0".split()
 #: Common notices and file headers by SPDX identifier. Letter case and punctuation don't matter.
 NOTICES = {
     "MIT": [
@@ -49,7 +52,16 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-3.0": ["Licensed under CC BY 3.0.", CREATIVE_COMMONS.format("Attribution")],
+    "CC-BY-SA-3.0": ["Licensed under CC BY-SA 3.0.", CREATIVE_COMMONS.format("Attribution-ShareAlike")],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "GPL": ["licensed under the GNU General Public License"],
 }
+NOTICES["BSD"].append("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.")
+for version in "23":
+    NOTICES[f"GPL-{version}.0"].append(f"licensed under the GNU General Public License version {version}")
+for tag in TAGGED:
+    NOTICES.setdefault(tag.removesuffix("-only").removesuffix("-or-later"), []).append(f"SPDX-License-Identifier: {tag}")
 for full_text in sorted(files("feedforge.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):  # licences in full
     NOTICES.setdefault(full_text.name.removesuffix(".txt"), []).append(full_text.read_text("utf-8"))
 #: Words per shingle, and the share of a notice's shingles that a window must contain.

@@ -52,6 +52,42 @@ def test_file_headers_and_full_texts():
     assert [hit[:2] for hit in found] == list(enumerate(["GPL-3.0", "LGPL-3.0", "AGPL-3.0", "ISC", *full]))
 
 
+def test_short_notices_and_tags():
+    lines = {
+        "// SPDX-License-Identifier: Apache-2.0\nint main": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": "BSL-1.0",
+        "All pictures are licensed under CC BY 3.0 by their authors": "CC-BY-3.0",
+        "All pictures are licensed under CC BY-SA 3.0 by their authors": "CC-BY-SA-3.0",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "BSD",
+        "The tool is licensed under the GNU General Public License version 3 or later": "GPL-3.0",
+        "The tool is licensed under the GNU General Public License, see below": "GPL",
+        "A licence is a permission; the General Public may read this document": None,
+    }
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    found = {i: name for i, name, *_ in index.search(list(lines))}
+    assert [found.get(i) for i in range(len(lines))] == list(lines.values())
+
+
+def test_random_texts_match_a_scan_of_every_window():
+    rng, index = random.Random(2), licenses.NoticeIndex({"A": ["one two three four five six seven eight nine ten"], "B": ["red green blue red black white pink"]})
+    words = "one two three four five six seven eight nine ten red green blue black white pink".split()
+    for _ in range(300):
+        text = [rng.choice(words) for _ in range(rng.randrange(40))]
+        for t in rng.choices([*index.templates], k=rng.randrange(3)):
+            notice = words[:10] if t.name == "A" else "red green blue red black white pink".split()
+            if rng.random() < 0.3:
+                notice = notice[:-1]
+            at = rng.randrange(len(text) + 1)
+            text[at:at] = notice
+        own, expected = licenses.shingles(" ".join(text)), set()
+        for t in index.templates:
+            size = len(t.shingles)
+            if any(len(set(own[i : i + size].tolist()) & set(t.shingles.tolist())) >= 0.8 * size for i in range(len(own))):
+                expected.add(t.name)
+        assert {hit[1] for hit in index.search([" ".join(text)])} == expected
+
+
 def test_changed_notice_counts_while_most_shingles_stay():
     text = licenses.NOTICES["BSD"][0]
     index = licenses.NoticeIndex(licenses.NOTICES)
