@@ -13,8 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.llm.labelled_frames import framed_pages
 from feedforge.llm.labelled_pages import PAGES
 
+#: The pages from which weights are learnt unless others are given.
+LABELLED = (*PAGES, *framed_pages())
+
 #: Comments, drawings without content, elements whose text is never shown as prose, tags, and stretches
 #: of text. A slash that ends an unquoted attribute belongs to its value and doesn't close the tag.
 MARKUP = re.compile(
@@ -92,7 +96,7 @@ class Weights:
 
 
 @lru_cache
-def learnt_weights(pages: tuple[str, ...] = tuple(PAGES), passes: int = 400, rate: float = 0.1) -> Weights:
+def learnt_weights(pages: tuple[str, ...] = LABELLED, passes: int = 400, rate: float = 0.1) -> Weights:
     """Fit the weights on pages whose content words stand between ``[[`` and ``]]``.
 
     An element's traits are weighted by a logistic regression of "this text is content" on all
@@ -139,7 +143,7 @@ def main_text(page: str | None, weights: Weights) -> str:
     return " ".join("".join(chosen).split())
 
 
-def extract_main_text(pages: DataFrame, labelled: Iterable[str] = PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, labelled: Iterable[str] = LABELLED) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, url, text and n_chars.
 
     Words score by the elements around them, positive in what looks like content, and tags score

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from feedforge.llm import pages
-from feedforge.llm.labelled_pages import PAGES
+from feedforge.llm.labelled_frames import framed_pages
 
 #: Made-up pages and their content.
 CASES = {
@@ -21,16 +21,30 @@ CASES = {
     "<article><p>3 < 4 and 5 > 4</p><!-- hidden > words --><p title='a > b'>end</p></article>": "3 < 4 and 5 > 4 end",
     "<nav><svg viewBox='0 0 9 9' title=\"a > b\" /></nav><article><p>After an icon<svg/> comes text</p></article>": "After an icon comes text",
     "<article><p>Before<svg width=9/><text>drawn words</text></svg> and after</p></article>": "Before and after",
+    "<article><h1>Hills</h1><p>They are green in May.</p></article><div id='disqus_thread'><p>Nice pictures, thank you very much indeed.</p></div>": "Hills They are green in May.",
+    "<div class='post'><p>Der Zug fährt um neun.</p><div class='kommentare'><p>Das stimmt leider nicht mehr so ganz.</p></div></div>": "Der Zug fährt um neun.",
+    "<main><p>The mill turned all night.</p><div class='recirculation'><p>Ten more mills to see this year</p></div><p>Then it stopped.</p></main>": "The mill turned all night. Then it stopped.",
+    "<table><tr><td><a>Home</a><br><a>Products</a><br><a>About us</a></td><td><p>Our shop has sold lamps since 1950.</p></td></tr></table>": "Our shop has sold lamps since 1950.",
     "<article><p>" + "word " * 50_000 + "</p></article>": ("word " * 50_000).strip(),
 }
 
 
+def marked_content(page: str) -> str:
+    content = re.findall(r"\[\[(.*?)\]\]", page, re.S)
+    return " ".join(re.sub(r"</?[bi]>", "", " ".join(content)).split())
+
+
 def test_labelled_pages_are_read_back():
     weights = pages.learnt_weights()
-    for page in PAGES:
-        content = " ".join(re.findall(r"\[\[(.*?)\]\]", page, re.S))
-        expected = " ".join(re.sub(r"</?[bi]>", "", content).split())
-        assert pages.main_text(page.replace("[[", "").replace("]]", ""), weights) == expected
+    for page in pages.LABELLED:
+        assert pages.main_text(page.replace("[[", "").replace("]]", ""), weights) == marked_content(page)
+
+
+def test_layouts_kept_out_of_training():
+    framed = framed_pages()
+    weights = pages.learnt_weights((*pages.PAGES, *framed[:36]))
+    found = [pages.main_text(page.replace("[[", "").replace("]]", ""), weights) == marked_content(page) for page in framed[36:]]
+    assert sum(found) >= 0.9 * len(found)
 
 
 def test_main_text_of_every_row(spark):
