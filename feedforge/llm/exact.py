@@ -67,7 +67,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     An empty table gives no rows. Without an index a new one is made for this call.
     """
     spark = docs.sparkSession
-    if index is None:
+    own = index is None
+    if own:
         index = DigestIndex(spark, fresh_dir(spark, "digest-index"), int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = staged(
         docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.coalesce(F.length("text"), F.lit(0)).alias("size")),
@@ -79,6 +80,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     )
     index.append_new(groups)
     decided = staged(groups.drop("keep_id").join(index.rows(), "digest"), "digest-decisions")
+    if own:
+        spark.sql(f"DROP TABLE {index.table}")  # only its name in the catalog; nothing opens this index again
     return rows.join(decided, "digest").select(
         "doc_id",
         "keep_id",
