@@ -72,7 +72,7 @@ class RunLengthIndex:
         ends = np.cumsum([len(p) + 1 for p in pieces])
         symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
         symbols[ends - 1] = 0
-        n, longest = len(symbols), max(map(len, pieces))
+        n = len(symbols)
         padded = self._symbols = np.concatenate((symbols, np.zeros(7, np.int64)))
         keys = np.zeros(n, np.int64)
         for j in range(7):
@@ -84,7 +84,7 @@ class RunLengthIndex:
             ranks = np.zeros(n + 1, np.int64)  # the last stands for all that lies beyond the end
             ranks[self.order] = 1 + np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
             self._levels.append((width, ranks.astype(np.int32)))
-            if width > longest:
+            if ranks.max() == n:  # no two suffixes are equal this far; a tie would leave their order open
                 break
             keys = ranks[:n] << 32 | ranks[np.minimum(np.arange(n) + width, n)]
             width *= 2

@@ -49,6 +49,19 @@ def test_repeats_match_a_scan_of_every_window(spark, monkeypatch, most):
     assert found == expected(texts)
 
 
+def test_index_of_stretches_that_share_most_of_their_bytes():
+    rng = random.Random(1586)
+    text = bytes(rng.choices(b"ab", k=400))
+    cuts = [(at, at + rng.randrange(100, 169)) for at in (rng.randrange(230) for _ in range(30))]
+    pieces = list(dict.fromkeys(text[a:b] for a, b in cuts))
+    found, seen, at = repeats.RunLengthIndex(pieces).repeated(100), set(), 0
+    for piece in pieces:
+        for i in range(len(piece) - 99):
+            assert found[at + i] == (piece[i : i + 100] in seen)
+            seen.add(piece[i : i + 100])
+        at += len(piece) + 1
+
+
 def test_long_texts_are_scanned_in_blocks(monkeypatch):
     text = "".join(random.Random(1).choice("abcd") for _ in range(3000)).encode()
     whole = repeats.anchored_stretches(text)
