@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,16 @@ def read_feed_stream(
     return reader.format(fmt).load(path)
 
 
+def files_per_batch(spark: SparkSession, path: str, batches: int) -> int:
+    """How many files each micro-batch takes to catch up with all files under ``path`` in ``batches``.
+
+    A micro-batch has costs of its own, and Gold is rebuilt from all of Silver after it. With a fixed
+    number of files each, a long backlog pays them so often that its time grows with its square.
+    """
+    landed = spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+    return max(1, math.ceil(len(landed.inputFiles()) / batches))
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     return query
