@@ -22,6 +22,16 @@ def without_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.withColumn("_account", own).join(erased, F.col("_account") == F.col("_erased"), "left_anti").drop("_account")
 
 
+def known_size(accounts: DataFrame) -> DataFrame:
+    """The distinct ``accounts``, cached, so that Spark knows how few they are.
+
+    It then sends them to the rows of each table, instead of shuffling whole tables by account.
+    """
+    distinct = accounts.select("customer_id").distinct().persist()
+    distinct.count()
+    return distinct
+
+
 def erase_customers(spark: SparkSession, layers: Layers, accounts: DataFrame) -> DataFrame:
     """Erase all records of ``accounts`` (customer_id) and correct the summaries; return Silver.
 
@@ -30,9 +40,11 @@ def erase_customers(spark: SparkSession, layers: Layers, accounts: DataFrame) ->
     the same accounts again changes nothing, so a run that stopped half-way is simply repeated.
     """
     tables = [layers.bronze, layers.errors, layers.silver, layers.errors + ENTRIES_SUFFIX]
+    accounts = known_size(accounts)
     for table in [t for t in tables if table_exists(spark, layers.name(t))]:
         overwrite_table(spark, without_accounts(spark.table(layers.name(table)), accounts), layers, table)
         keep_latest(spark, layers, table, keep=1)
+    accounts.unpersist()
     run_gold_stage(spark, layers)
     for table in (layers.gold_revenue, layers.gold_units):
         keep_latest(spark, layers, table, keep=1)

@@ -12,7 +12,7 @@ from feedforge.operators.cleanse import standardize_and_cast
 from feedforge.operators.customers import customer_concentration, customer_retention
 from feedforge.operators.history import status_transitions, transaction_history
 from feedforge.operators.quality import valid_rows
-from feedforge.plans.erasure import erase_customers
+from feedforge.plans.erasure import erase_customers, known_size, without_accounts
 from feedforge.plans.errors_log import rejects_so_far, run_load_with_history
 from feedforge.plans.undo import undo_last_load
 from feedforge.schema import SILVER_SCHEMA
@@ -208,3 +208,10 @@ def test_erased_accounts_leave_every_table(spark):
         assert spark.table(layers.name(layers.gold_revenue)).first().transaction_count == 4
     rows = spark.table(stored(spark, layers.name(layers.silver)).table)
     assert rows.filter("transaction_id IN ('A', 'Y')").count() == 0
+
+
+def test_few_accounts_from_a_large_table_do_not_shuffle_the_rows_they_are_erased_from(spark):
+    few = known_size(spark.range(20_000_000).filter("id % 5000000 = 0").select(F.col("id").cast("int").alias("customer_id")))
+    rows = spark.range(20_000_000).select(F.col("id").cast("int").alias("customer_id"))
+    assert "BroadcastHashJoin" in without_accounts(rows, few)._jdf.queryExecution().sparkPlan().toString()
+    few.unpersist()
