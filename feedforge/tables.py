@@ -268,10 +268,10 @@ def merge_upsert(
     table has are NULL in new rows. An absent table is created with the batch as its rows.
     """
     name = layers.name(table)
-    if check_keys:
-        check_unique_keys(source, key)
     rows = stored(spark, name)
     if rows is None:
+        if check_keys:
+            check_unique_keys(source, key)
         ensure_namespace(spark, layers)
         overwrite_table(spark, source, layers, table)
         rows = stored(spark, name)
@@ -281,6 +281,12 @@ def merge_upsert(
         own = [F.col(c) if c in source.columns else F.lit(None).cast(kind).alias(c) for c, kind in _columns(spark.table(rows.table))]
         rows = replace(rows, load=_new_load(spark, rows))
         _add_rows(source.select(*own), rows, rows.load, False, layers.key)
+        if check_keys:  # as written, so that the batch is computed only once
+            try:
+                check_unique_keys(spark.table(rows.table).filter(F.col(LOAD) == rows.load), key)
+            except ValueError:
+                _drop_loads(spark, rows, [rows.load])
+                raise
     _show_again(spark, name, replace(rows, key=key, order=order))
     return spark.table(name)
 

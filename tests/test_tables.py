@@ -167,3 +167,17 @@ def test_reading_a_bucketed_table_needs_no_shuffle(spark):
     more = replace(layers, silver_buckets=6)
     assert tables.overwrite_table(spark, merged, more, "keyed").count() == 2000
     assert len(files(spark, layers, "keyed")) == 6
+
+
+def test_upsert_checks_keys_without_computing_the_batch_twice(spark, layers):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(key):
+        computed.add(1)
+        return key
+
+    tables.overwrite_table(spark, spark.createDataFrame([("a", 1)], "transaction_id string, n int"), layers, "t")
+    batch = spark.createDataFrame([("a", 2), ("b", 3)], "transaction_id string, n int")
+    out = tables.merge_upsert(spark, batch.withColumn("transaction_id", F.udf(seen)("transaction_id")), layers, "t")
+    assert computed.value == 2
+    assert sorted(map(tuple, out.collect())) == [("a", 2), ("b", 3)]
