@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm.staging import staged
+from feedforge.llm.staging import is_key, staged, without_ids
 from feedforge.workspace import fresh_dir
 
 #: The white-space characters that don't count when texts are compared.
@@ -94,9 +94,12 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """One row of each set of equal texts, the one that ``deduplicate`` keeps; columns unchanged.
 
-    Rows that share a doc_id are told apart by their texts. Rows that repeat both are reduced to one of
-    them; only such rows are shuffled with their texts.
+    Where every row has a doc_id of its own, the ids to drop are enough. Otherwise rows that share one
+    are told apart by their texts, and rows that repeat both are reduced to one of them; only such rows
+    are shuffled with their texts.
     """
+    if is_key(docs, "doc_id"):
+        return without_ids(docs, deduplicate(docs).filter("NOT kept"))
     decided = deduplicate(docs).select("doc_id", "text_sha256", "kept", "group_size").filter("group_size > 1")
     counted = staged(decided.groupBy("doc_id", "text_sha256", "kept").agg(F.count(F.lit(1)).alias("times")), "copies")
     digest = F.lower(F.hex(text_digest(docs["text"])))

@@ -22,9 +22,10 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not among those of ``dropped``; columns unchanged.
 
-    Only the ids to drop travel to the documents, which are usually the smaller part.
+    Only the ids to drop travel to the documents, which are usually the smaller part. They are
+    written first, so that Spark knows their size and shuffles no texts to drop a few.
     """
-    ids = dropped.selectExpr("doc_id AS _dropped_id").distinct()
+    ids = staged(dropped.selectExpr("doc_id AS _dropped_id").distinct(), "dropped-ids")
     return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
 
 

@@ -249,3 +249,23 @@ def test_columns_of_clashing_names_pass_through(docs):
     n = docs.count()
     assert exact.deduplicate(wide).count() == simhash.near_duplicates(wide).count() == n
     assert packing.pack(wide).select("doc_id").distinct().count() == n
+
+
+def test_copies_are_dropped_without_shuffling_texts(spark, tmp_path):
+    """A short list of ids to drop goes to the documents, even if it comes from a large table."""
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 40), "en", "s", 1) for i in range(2000)]
+    rows += [(2000 + i, rows[i][1] + " ", "en", "s", 1) for i in range(20)]  # made up, one space longer, so these stay
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8KB")
+    try:
+        for kept, ids in (
+            (exact.without_copies(docs), range(20, 2020)),
+            (without_ids(docs, docs.filter("doc_id % 1000 = 7")), [i for i in range(2020) if i % 1000 != 7]),
+        ):
+            assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.doc_id for r in kept.collect()) == list(ids)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
