@@ -51,6 +51,43 @@ def units_by_region(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_cells(silver: DataFrame) -> DataFrame:
+    """Per (category, region), NULLs their own values: the parts that both Gold summaries add up.
+
+    Silver's current rows are costly to find, so both summaries take them from one pass. Totals
+    that ``exact_money_sum`` keeps exact stay so: money is added as decimals here too, not rounded.
+    """
+    amount = F.col("amount")
+    decimals = F.when(~F.isnan(amount), amount.try_cast("decimal(28,10)"))
+    return silver.groupBy("category", "region").agg(
+        F.try_sum(decimals).alias("decimal_total"),
+        F.sum("amount").alias("double_total"),
+        (F.count("amount") - F.count(decimals)).alias("unfit_amounts"),
+        F.sum(F.col("quantity").cast("long")).alias("units"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
+
+
+def revenue_from_cells(cells: DataFrame) -> DataFrame:
+    """``revenue_by_category`` of the Silver rows that ``gold_cells`` added up."""
+    total = F.try_sum("decimal_total")
+    # A part that outgrew its decimal is NULL, as is one without amounts; only the first has a double total.
+    outgrown = F.count_if(F.col("decimal_total").isNull() & F.col("double_total").isNotNull())
+    fits = (F.sum("unfit_amounts") == 0) & (outgrown == 0) & total.isNotNull()
+    return cells.groupBy("category").agg(
+        F.when(fits, F.round(total, 2).cast("double")).otherwise(F.round(F.sum("double_total"), 2)).alias("total_revenue"),
+        F.sum("transactions").alias("transaction_count"),
+    )
+
+
+def units_from_cells(cells: DataFrame) -> DataFrame:
+    """``units_by_region`` of the Silver rows that ``gold_cells`` added up."""
+    return cells.groupBy("region").agg(
+        F.sum("units").alias("total_units_sold"),
+        F.sum("transactions").alias("transaction_count"),
+    )
+
+
 def measure_order(measure: str, key: str) -> list[Column]:
     """Measure descending (NaN above every number, NULL last), then key ascending, NULL last."""
     return [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedforge.operators.clock import run_started
 from feedforge.operators.cleanse import to_silver
 from feedforge.operators.quality import quarantine_rows, valid_rows
-from feedforge.operators.summaries import revenue_by_category, stack_gold, units_by_region
+from feedforge.operators.summaries import gold_cells, revenue_from_cells, stack_gold, units_from_cells
 from feedforge.schema import KEY, RAW_FIELDS
 from feedforge.sources.lineage import audit_columns
 from feedforge.sources.readers import read_raw
@@ -89,11 +89,14 @@ def run_silver_stage(spark: SparkSession, layers: Layers, run_time: datetime | N
 
 
 def run_gold_stage(spark: SparkSession, layers: Layers) -> DataFrame:
-    """Rebuild both Gold summaries from all of stored Silver; return them stacked."""
+    """Rebuild both Gold summaries from one pass over all of stored Silver; return them stacked."""
     ensure_namespace(spark, layers)
-    silver = spark.table(layers.name(layers.silver))
-    revenue = overwrite_table(spark, revenue_by_category(silver), layers, layers.gold_revenue)
-    units = overwrite_table(spark, units_by_region(silver), layers, layers.gold_units)
+    cells = gold_cells(spark.table(layers.name(layers.silver))).persist()
+    try:
+        revenue = overwrite_table(spark, revenue_from_cells(cells), layers, layers.gold_revenue)
+        units = overwrite_table(spark, units_from_cells(cells), layers, layers.gold_units)
+    finally:
+        cells.unpersist()
     return stack_gold(revenue, units)
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from feedforge import tables
 from feedforge.operators import audits, cleanse, quality, summaries
+from feedforge.plans import incremental
 from feedforge.schema import RAW_FIELDS
+from feedforge.workspace import fresh_layers
+from tests.rows import spark_bag
 
 RAW = ", ".join(f"{c} string" for c in RAW_FIELDS)
 
@@ -89,6 +93,34 @@ def test_revenue_exact_under_any_partitioning(spark):
     assert totals == {want}
 
 
+def test_gold_from_one_pass_equals_both_summaries(spark):
+    rows = [("x", "r", 1.105, 2), ("x", "q", 2.204, None), (None, "r", 3.0, 2147483647), ("n", None, None, 2147483647),
+            ("n", None, None, 1), ("bad", "r", float("nan"), 1), ("bad", "q", 1.0, 1), ("huge", "q", 1e19, 1), ("huge", "r", 1.0, 1)]
+    silver = spark.createDataFrame(rows, "category string, region string, amount double, quantity int")
+    cells = summaries.gold_cells(silver)
+    for got, want in (
+        (summaries.revenue_from_cells(cells), summaries.revenue_by_category(silver)),
+        (summaries.units_from_cells(cells), summaries.units_by_region(silver)),
+    ):
+        assert got.dtypes == want.dtypes and spark_bag(got) == spark_bag(want)
+
+
+def test_gold_stage_finds_the_current_silver_rows_once(spark, monkeypatch):
+    layers = fresh_layers(spark, "gold_once")
+    tables.ensure_namespace(spark, layers)
+    silver = cleanse.project_silver(typed(spark, [("A", "2026-01-01", "1", "r", "1", "1", "c", "x")]))
+    tables.overwrite_table(spark, silver, layers, layers.silver)
+    plans = []
+
+    def overwrite(spark, df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return tables.overwrite_table(spark, df, *rest)
+
+    monkeypatch.setattr(incremental, "overwrite_table", overwrite)
+    assert incremental.run_gold_stage(spark, layers).count() == 2
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_units_are_64_bit_and_nulls(spark):
     silver = spark.createDataFrame(
         [("r", 2147483647), ("r", 2147483647), ("q", None), ("n", -1)], "region string, quantity int"
